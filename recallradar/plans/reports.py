@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recallradar.functions import scopes
-from recallradar.operators import marts, risk
+from recallradar.operators import marts, quality, risk
 from recallradar.sources.tables import read_table
 
 
@@ -123,3 +123,11 @@ def dashboard_cost_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_top_recalled(spark: SparkSession, root: str) -> DataFrame:
     return marts.dashboard_top_recalled(top_recalled_vehicles(spark, root))
+
+
+def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cross_source_duplicates(complaints(spark, root))
+
+
+def complaint_filing_dates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.complaint_filing_dates(complaints(spark, root))

@@ -4,52 +4,42 @@ from __future__ import annotations
 
 import math
 import os
+from dataclasses import dataclass
 
 import duckdb
-import pandas as pd
 
 TABLES = ("cmpl_store", "rcl_store", "cmpl_bulk_rows", "cmpl_api_responses", "rcl_api_responses",
           "etl_state_log", "alert_payloads", "alert_marks")
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+@dataclass
+class Result:
+    columns: list[str]
+    rows: list[tuple]
+
+
+def duck(root: str, sql: str) -> Result:
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        return tuple(_norm(x) for x in list(v))
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        return None if math.isnan(v) else round(v, 9)
     return v
 
 
-def rows_of_pandas(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(None if (x is not None and not isinstance(x, (list, tuple, str)) and
-                                  not hasattr(x, "tolist") and pd.isna(x)) else _norm(x) for x in rec))
-    return out
-
-
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -58,9 +48,10 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
-    assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
-    got, want = rows_of_spark(spark_df), rows_of_pandas(expected)
+def assert_same(spark_df, expected: Result, ordered: bool = False) -> None:
+    assert list(spark_df.columns) == expected.columns, (spark_df.columns, expected.columns)
+    got = rows_of_spark(spark_df)
+    want = [tuple(_norm(x) for x in r) for r in expected.rows]
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), (len(got), len(want))
