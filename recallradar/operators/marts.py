@@ -36,7 +36,14 @@ def component_analysis(complaints: DataFrame, scope: scopes.Scope = scopes.COMPO
     """Complaints, crashes, fires, injuries and deaths per exact component text; top ``k`` by complaints."""
     agg = (scope.apply(complaints).groupBy("compdesc")
            .agg(*_measures("total_complaints", "crash_related", "fire_related", "total_injuries", "total_deaths")))
-    return top_k(agg, [F.col("total_complaints").desc(), *asc("compdesc")], k)
+    return top_components(agg, k)
+
+
+def top_components(per_component: DataFrame, k: int = 50) -> DataFrame:
+    """The first ``k`` component rows by complaints (ties: component text ascending, NULL last)."""
+    cols = ["compdesc", "total_complaints", "crash_related", "fire_related", "total_injuries", "total_deaths"]
+    return top_k(per_component.select(*[F.col(c).cast("long") if c != "compdesc" else F.col(c) for c in cols]),
+                 [F.col("total_complaints").desc(), *asc("compdesc")], k)
 
 
 def yearly_trends(complaints: DataFrame, scope: scopes.Scope = scopes.RECENT_YEARS) -> DataFrame:
@@ -75,6 +82,12 @@ class CostWeights:
 def _costs(complaints: DataFrame, scope: scopes.Scope, weights: CostWeights, reduction: str) -> DataFrame:
     agg = (scope.apply(complaints).groupBy("compdesc")
            .agg(*_measures("total_complaints", "crash_count", None, "total_injuries", None)))
+    return _with_costs(agg, weights, reduction)
+
+
+def _with_costs(agg: DataFrame, weights: CostWeights, reduction: str) -> DataFrame:
+    agg = agg.select("compdesc", *[F.col(c).cast("long") for c in ("total_complaints", "crash_count",
+                                                                   "total_injuries")])
     cost = (F.col("total_complaints") * weights.per_complaint + F.col("crash_count") * weights.per_crash
             + F.col("total_injuries") * weights.per_injury)
     savings = F.round(F.col("estimated_cost").cast("decimal(38,0)") * F.lit(Decimal(reduction)), 0).cast("long")
@@ -93,6 +106,14 @@ def component_cost_impact(complaints: DataFrame, scope: scopes.Scope = scopes.CO
         "savings_if_reduced_10pct")
 
 
+def cost_impact_from(per_component: DataFrame, weights: CostWeights = CostWeights(), reduction: str = "0.10",
+                     k: int = 50) -> DataFrame:
+    """Cost impact from per-component totals (total_complaints, crash_count, total_injuries)."""
+    return top_k(_with_costs(per_component, weights, reduction), cost_order(), k).select(
+        "compdesc", "total_complaints", "crash_count", "total_injuries", "estimated_cost",
+        "savings_if_reduced_10pct")
+
+
 def component_cost_report(complaints: DataFrame, scope: scopes.Scope = scopes.COST_REPORT,
                           weights: CostWeights = CostWeights(), reduction: str = "0.10", k: int = 10) -> DataFrame:
     """The top ``k`` components by cost with cost and savings printed as dollar amounts."""
@@ -105,6 +126,11 @@ def component_cost_report(complaints: DataFrame, scope: scopes.Scope = scopes.CO
 def yearly_rankings(complaints: DataFrame, scope: scopes.Scope = scopes.RECENT_YEARS, top_n: int = 10) -> DataFrame:
     """The ``top_n`` vehicles by complaints within each model year (ties: make, model ascending)."""
     counts = scope.apply(complaints).groupBy(*KEY).agg(F.count(F.lit(1)).alias("complaints"))
+    return rank_vehicles_in_year(counts, top_n)
+
+
+def rank_vehicles_in_year(counts: DataFrame, top_n: int = 10) -> DataFrame:
+    """Number vehicles within each model year by complaints; keep the first ``top_n``."""
     w = Window.partitionBy("yeartxt").orderBy(F.col("complaints").desc(), *asc("maketxt", "modeltxt"))
     return (counts.withColumn("rank_in_year", F.row_number().over(w).cast("int"))
             .where(F.col("rank_in_year") <= top_n))

@@ -37,15 +37,61 @@ WEEKLY_MARTS = ("vehicle_risk_scores", "component_analysis", "yearly_trends", "t
                 "repeat_offenders", "component_cost_impact")
 
 
+def complaint_cube(complaints: DataFrame) -> DataFrame:
+    """Complaint measures per (vehicle, component): the one scan of the complaint store a refresh makes.
+
+    Every weekly mart but the recall one is a roll-up of this table, because
+    their scopes test only make, model and year and they group by the vehicle,
+    its year or the component. Counting rows stands for counting distinct ids
+    because the store holds each complaint id once.
+    """
+    return complaints.groupBy("maketxt", "modeltxt", "yeartxt", "compdesc").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("crash") == "Y").alias("crashes"),
+        F.count_if(F.col("fire") == "Y").alias("fires"), F.sum("injured").alias("injured"),
+        F.sum("deaths").alias("deaths"))
+
+
+def _measures_from_cube(count: str, crash: str, fire: str | None, injuries: str, deaths: str | None) -> list:
+    cols = [F.sum("rows").alias(count), F.sum("crashes").alias(crash)]
+    if fire:
+        cols.append(F.sum("fires").alias(fire))
+    cols.append(F.sum("injured").alias(injuries))
+    if deaths:
+        cols.append(F.sum("deaths").alias(deaths))
+    return cols
+
+
 def weekly_marts(complaints: DataFrame, recalls: DataFrame) -> dict[str, DataFrame]:
-    """The six weekly marts from the current stores."""
+    """The six weekly marts from the current stores, reading the complaint store once.
+
+    The per-(vehicle, component) cube is checkpointed to the shared checkpoint
+    folder, so each mart is a small roll-up and a lost executor does not send
+    the refresh back to the raw scan.
+    """
+    cube = complaint_cube(complaints).checkpoint()
+    vehicles = scopes.SCORING.apply(cube).groupBy(*marts.KEY).agg(F.sum("rows").alias("total_complaints"))
+    r = (recalls.where(F.col("campno").isNotNull()).groupBy(*marts.KEY)
+         .agg(F.countDistinct("campno").alias("total_recalls")))
+    summary = vehicles.join(r, marts.KEY, "left").select(
+        *marts.KEY, F.col("total_complaints").cast("long"),
+        F.coalesce("total_recalls", F.lit(0)).cast("long").alias("total_recalls"))
+    comps = (scopes.COMPONENTS.apply(cube).groupBy("compdesc")
+             .agg(*_measures_from_cube("total_complaints", "crash_related", "fire_related", "total_injuries",
+                                       "total_deaths")))
+    years = (scopes.RECENT_YEARS.apply(cube).groupBy(F.col("yeartxt").alias("year"))
+             .agg(*_measures_from_cube("total_complaints", "crashes", "fires", "injuries", "deaths")))
+    per_vehicle = (scopes.RECENT_YEARS.apply(cube).groupBy(*marts.KEY)
+                   .agg(F.sum("rows").cast("long").alias("complaints")))
+    ranked = marts.rank_vehicles_in_year(per_vehicle)
+    costs = (scopes.COMPONENTS.apply(cube).groupBy("compdesc")
+             .agg(*_measures_from_cube("total_complaints", "crash_count", None, "total_injuries", None)))
     return {
-        "vehicle_risk_scores": risk.risk_scores(risk.vehicle_risk_summary(complaints, recalls)),
-        "component_analysis": marts.component_analysis(complaints),
-        "yearly_trends": marts.yearly_trends(complaints),
+        "vehicle_risk_scores": risk.risk_scores(summary),
+        "component_analysis": marts.top_components(comps),
+        "yearly_trends": years.orderBy("year"),
         "top_recalled_vehicles": marts.top_recalled_vehicles(recalls),
-        "repeat_offenders": marts.repeat_offenders(marts.yearly_rankings(complaints)),
-        "component_cost_impact": marts.component_cost_impact(complaints),
+        "repeat_offenders": marts.repeat_offenders(ranked),
+        "component_cost_impact": marts.cost_impact_from(costs),
     }
 
 

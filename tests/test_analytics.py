@@ -185,3 +185,18 @@ def test_weekly_run_rerun_is_idempotent(spark, sf001):
     first = {r["step"]: r["rows"] for r in weekly.run_week(spark, sf001, warehouse, 60, cr, rr, when).collect()}
     again = {r["step"]: r["rows"] for r in weekly.run_week(spark, sf001, warehouse, 60, cr, rr, when).collect()}
     assert first == again
+
+
+def test_single_scan_marts_equal_direct_queries(spark, odd):
+    from recallradar.plans import reports
+    c, r = read_table(spark, odd, "cmpl_store"), read_table(spark, odd, "rcl_store")
+    built = publishing.weekly_marts(c, r)
+    direct = {"vehicle_risk_scores": reports.vehicle_risk_scores, "component_analysis": reports.component_analysis,
+              "yearly_trends": reports.yearly_trends, "top_recalled_vehicles": reports.top_recalled_vehicles,
+              "repeat_offenders": reports.repeat_offenders, "component_cost_impact": reports.component_cost_impact}
+    for name, job in direct.items():
+        want = job(spark, odd)
+        assert built[name].columns == want.columns, name
+        assert [(f.name, f.dataType) for f in built[name].schema] == [(f.name, f.dataType) for f in want.schema], name
+        key = lambda row: tuple((v is None, v if v is not None else 0) for v in row)
+        assert sorted(built[name].collect(), key=key) == sorted(want.collect(), key=key), name
