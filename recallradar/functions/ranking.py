@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,20 +32,29 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank",
                   partitions: int | None = None) -> DataFrame:
     """Number every row from 1 in ``order`` (which must be a total order) without a global window.
 
-    Rows are range-partitioned on ``order``; each range is numbered locally and
-    shifted by the row count of all earlier ranges. The per-range counts are one
-    row per partition, so that side is tiny and broadcast.
+    Rows are range-partitioned on ``order`` and sorted within each range. The
+    row's place inside its range comes from ``monotonically_increasing_id``
+    (partition index in the upper bits, record number in the lower 33), which
+    after the sort is the row's local position, so no window and no second
+    exchange are needed. The numbered rows are persisted once; the per-range
+    sizes (one row per partition) are read from them and broadcast back as
+    offsets.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    low_bits = (1 << 33) - 1
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_id", F.monotonically_increasing_id())
+                .withColumn("_range", F.shiftright("_id", 33))
+                .withColumn("_local", F.col("_id").bitwiseAND(F.lit(low_bits)) + 1)
+                .drop("_id")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    sizes = numbered.groupBy("_range").agg(F.max("_local").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)),
     ).select("_range", "_offset")
-    return (local.join(F.broadcast(offsets), "_range")
+    return (numbered.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_range", "_local", "_offset"))

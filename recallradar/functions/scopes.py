@@ -23,7 +23,8 @@ class Scope:
     exclude_models: tuple[str, ...] = ()
     exclude_model_containing: str | None = None
 
-    def condition(self) -> Column:
+    def tests(self) -> Column:
+        """The conjunction of the tests; NULL where a tested value is NULL."""
         tests: list[Column] = []
         if self.years is not None:
             tests.append(F.col("yeartxt").between(F.lit(self.years[0]), F.lit(self.years[1])))
@@ -38,11 +39,16 @@ class Scope:
         cond = F.lit(True)
         for t in tests:
             cond = cond & t
-        # NULL fails: a comparison with NULL yields NULL, which is not true.
-        return F.coalesce(cond, F.lit(False))
+        return cond
+
+    def condition(self) -> Column:
+        """Whether a row is in scope, as a boolean value (a NULL tested value gives false)."""
+        return F.coalesce(self.tests(), F.lit(False))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        return df.where(self.condition())
+        # A filter drops rows whose condition is NULL, so the bare tests keep NULL failing and
+        # stay simple comparisons that reach the Parquet scan as pushed filters.
+        return df.where(self.tests())
 
 
 # Make deny lists used by the reports (tire and unknown makes are not vehicles).

@@ -123,6 +123,11 @@ def message_text(zero_lines: Column, ratio_lines: Column, run_ts: Column) -> Col
                        F.concat(F.lit("Evaluated at "), F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC")))
 
 
+def recipient_list(text: Column) -> Column:
+    """A comma-separated recipient setting as a list of trimmed, non-empty addresses."""
+    return F.filter(F.transform(F.split(text, ","), lambda x: F.trim(x)), lambda x: x != "")
+
+
 _LINE_SQL = "maketxt || '-' || modeltxt || '-' || yeartxt || '-' || value || '-' || category"
 
 ALERT_FINGERPRINTS_SQL = f"""

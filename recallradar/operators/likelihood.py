@@ -50,7 +50,7 @@ def vehicle_features(complaints: DataFrame, recalls: DataFrame, min_complaints:
         (F.pmod(F.xxhash64(*KEY), F.lit(5)) == 0).alias("held_out")))
 
 
-def recall_likelihood_model(complaints: DataFrame, recalls: DataFrame, max_iter: int = 50) -> DataFrame:
+def recall_likelihood_model(complaints: DataFrame, recalls: DataFrame, max_iter: int = 25) -> DataFrame:
     """Every vehicle with its recall probability, its label, its split, and the held-out AUC."""
     data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         vehicle_features(complaints, recalls)).cache()

@@ -159,17 +159,26 @@ def component_pareto(components: DataFrame, k: int = 20) -> DataFrame:
         .alias("cumulative_pct")).orderBy("rank")
 
 
+# Column names the dashboard shows instead of the stored ones.
+DASHBOARD_NAMES = {"maketxt": "make", "modeltxt": "model", "yeartxt": "year", "compdesc": "component"}
+
+
+def mart_view(mart: DataFrame, order: list, k: int | None = None, position: str | None = "rank") -> DataFrame:
+    """An ordered dashboard read of a mart: optionally the first ``k`` rows, numbered from 1, with the
+    dashboard's column names. Without ``k`` the order is kept but no position is added."""
+    rows = top_k(mart, order, k, position) if k is not None else mart.orderBy(*order)
+    cols = ([F.col(position)] if k is not None and position else []) + [
+        F.col(c).alias(DASHBOARD_NAMES.get(c, c)) for c in mart.columns]
+    out = rows.select(*cols)
+    return out.orderBy(position) if k is not None and position else out
+
+
 def dashboard_cost_leaders(cost: DataFrame, k: int = 15) -> DataFrame:
-    return top_k(cost, cost_order(), k, "rank").select(
-        "rank", F.col("compdesc").alias("component"), "total_complaints", "crash_count", "total_injuries",
-        "estimated_cost", "savings_if_reduced_10pct").orderBy("rank")
+    return mart_view(cost, cost_order(), k)
 
 
 def dashboard_top_recalled(top_recalled: DataFrame, k: int = 20) -> DataFrame:
-    order = [F.col("recall_count").desc(), *asc(*VEHICLE_KEY)]
-    return top_k(top_recalled, order, k, "rank").select(
-        "rank", F.col("maketxt").alias("make"), F.col("modeltxt").alias("model"), F.col("yeartxt").alias("year"),
-        "recall_count", "total_units_affected").orderBy("rank")
+    return mart_view(top_recalled, [F.col("recall_count").desc(), *asc(*VEHICLE_KEY)], k)
 
 
 def _component_sql(years: tuple[str, str], makes: str) -> str:

@@ -27,6 +27,7 @@ OUTBOX = StructType([
     StructField("run_ts", TimestampNTZType()), StructField("payload_hash", StringType()),
     StructField("lines", LongType()), StructField("zero_recall_lines", ArrayType(StringType())),
     StructField("ratio_lines", ArrayType(StringType())), StructField("message", StringType()),
+    StructField("recipients", ArrayType(StringType())),
 ])
 
 
@@ -47,21 +48,26 @@ def effective_marks(marks: DataFrame, outbox: AppendOnlyTable, before: str | Non
 
 def evaluate_alert(payload: DataFrame, marks: DataFrame, outbox: AppendOnlyTable, segment: str,
                    run_ts: dt.datetime, run_id: int | None = None,
-                   alert_name: str = alerts.ALERT_NAME) -> DataFrame:
+                   alert_name: str = alerts.ALERT_NAME, recipients: str = "") -> DataFrame:
     """Gate the payload against the stored fingerprint; when it fires, append the message to the outbox.
 
     The decision reads only outbox segments named before ``segment``, so it is
     the same whether or not this run's own row has been written (a rerun
     returns the same decision and writes nothing twice).
     """
-    decision = alerts.current_alert(payload, effective_marks(marks, outbox, before=segment), alert_name)
-    if decision.where("fires").limit(1).count() > 0 and not outbox.is_committed(segment):
+    spark = payload.sparkSession
+    # The payload is at most fifteen rows; keep it so the message does not recompute the scores.
+    payload = payload.persist()
+    verdict = alerts.current_alert(payload, effective_marks(marks, outbox, before=segment), alert_name)
+    decision = spark.createDataFrame([verdict.first()], verdict.schema)
+    if decision.first()["fires"] and not outbox.is_committed(segment):
         sections = alerts.message_sections(payload.withColumn("_one", F.lit(1)), ["_one"])
         ts = F.lit(run_ts.replace(microsecond=0)).cast("timestamp_ntz")
         row = decision.withColumn("_one", F.lit(1)).join(F.broadcast(sections), "_one").select(
             "alert_name", F.lit(run_id).cast("long").alias("run_id"), ts.alias("run_ts"), "payload_hash", "lines",
             "zero_recall_lines", "ratio_lines",
-            alerts.message_text(F.col("zero_recall_lines"), F.col("ratio_lines"), ts).alias("message"))
+            alerts.message_text(F.col("zero_recall_lines"), F.col("ratio_lines"), ts).alias("message"),
+            alerts.recipient_list(F.lit(recipients)).alias("recipients"))
         outbox.append(row, segment)
     return decision
 

@@ -87,8 +87,15 @@ def campaign_multi_vehicle(spark: SparkSession, root: str) -> DataFrame:
 
 # --- loads that append -------------------------------------------------------------------------
 
-def ingest_complaint_responses(responses: DataFrame, store: AppendOnlyTable, segment: str) -> DataFrame:
-    """Append the new complaints of ``responses`` as one segment; return the rows appended."""
+def ingest_complaint_responses(responses: DataFrame, store: AppendOnlyTable, segment: str,
+                               failures: AppendOnlyTable | None = None) -> DataFrame:
+    """Append the new complaints of ``responses`` as one segment; return the rows appended.
+
+    With ``failures``, the failed and unparseable requests are set aside there first, so a
+    failure is kept as such instead of reading as a vehicle without complaints.
+    """
+    if failures is not None:
+        failures.append(resp.failed_requests(responses, "complaint"), segment)
     rows = ingest.new_api_complaints(responses, store.read(before=segment))
     return store.append(rows, segment)
 
@@ -124,8 +131,10 @@ def _now() -> dt.datetime:
 
 
 def complaint_api_ingest(spark: SparkSession, root: str) -> DataFrame:
-    store = complaint_store(spark, root, run_folder(spark, "complaint_api_ingest") + "/cmpl_store")
-    return ingest_complaint_responses(read_table(spark, root, "cmpl_api_responses"), store, "load-0001")
+    work = run_folder(spark, "complaint_api_ingest")
+    store = complaint_store(spark, root, work + "/cmpl_store")
+    failures = AppendOnlyTable(spark, None, [], work + "/failed_lookups")
+    return ingest_complaint_responses(read_table(spark, root, "cmpl_api_responses"), store, "load-0001", failures)
 
 
 def recall_api_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -22,15 +22,28 @@ def seed_state(log: AppendOnlyTable, segment: str) -> DataFrame:
     seeded = state.state_seed(state.state_latest(log.read(before=segment)))
     added = seeded.where("seeded")
     if added.limit(1).count() > 0 and not log.is_committed(segment):
-        start = (log.read(before=segment).agg(F.max("seq")).first()[0] or 0)
-        writes = (added.withColumn("seq", F.lit(start) + F.row_number().over(
-                      Window.orderBy("state_key")))
-                  .select(F.col("seq").cast("long"), "state_key", "state_value",
-                          F.localtimestamp().alias("updated_at")))
-        log.append(writes.select(*STATE_LOG.fieldNames()), segment)
+        state_upsert(log, added.select("state_key", "state_value"), segment)
     return seeded.select("state_key", "state_value", "seeded")
 
 
+def state_upsert(log: AppendOnlyTable, updates: DataFrame, segment: str) -> DataFrame:
+    """Write (state_key, state_value) pairs to the log as one segment; the last write per key wins.
+
+    Values are text; ``seq`` continues after the log's greatest, in key order, and ``updated_at``
+    is the write time.
+    """
+    start = (log.read(before=segment).agg(F.max("seq")).first()[0] or 0)
+    writes = (updates.select(F.col("state_key").cast("string"), F.col("state_value").cast("string"))
+              .withColumn("seq", (F.lit(start) + F.row_number().over(Window.orderBy("state_key"))).cast("long"))
+              .withColumn("updated_at", F.localtimestamp()))
+    return log.append(writes.select(*STATE_LOG.fieldNames()), segment)
+
+
+def state_get(latest: DataFrame, key: str):
+    """The current value of ``key`` as a scalar column (NULL when the key was never written)."""
+    return latest.where(F.col("state_key") == key).select("state_value").scalar()
+
+
 def state_seed(spark: SparkSession, root: str) -> DataFrame:
     log = state_log(spark, root, run_folder(spark, "state_seed") + "/etl_state_log")
     return seed_state(log, "seed-0001")

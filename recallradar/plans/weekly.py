@@ -27,7 +27,8 @@ KEY = list(VEHICLE_KEY)
 
 
 def run_week(spark: SparkSession, root: str, warehouse: str, run_id: int,
-             complaint_responses: DataFrame, recall_responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
+             complaint_responses: DataFrame, recall_responses: DataFrame, run_ts: dt.datetime,
+             recipients: str = "") -> DataFrame:
     """Run one week against the stores under ``root`` plus everything already stored in ``warehouse``."""
     segment = f"run-{run_id:08d}"
     cstore = loads.complaint_store(spark, root, f"{warehouse}/cmpl_store")
@@ -48,7 +49,8 @@ def run_week(spark: SparkSession, root: str, warehouse: str, run_id: int,
     published_scores = publishing.read_mart(spark, warehouse, "vehicle_risk_scores", segment)
     outbox = alerting.outbox_table(spark, f"{warehouse}/alert_outbox")
     decision = alerting.evaluate_alert(alerts.alert_payload(published_scores),
-                                       read_table(spark, root, "alert_marks"), outbox, segment, run_ts, run_id)
+                                       read_table(spark, root, "alert_marks"), outbox, segment, run_ts, run_id,
+                                       recipients=recipients)
 
     steps = [("complaints_appended", c_new.count()), ("recalls_appended", r_new.count())]
     steps += [(f"mart:{r['mart']}", r["row_count"]) for r in counts.collect()]

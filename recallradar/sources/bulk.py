@@ -2,9 +2,11 @@
 
 Fields are read as text with an explicit schema (the header is checked
 against it by name) and quoting is off, since a narrative may start with a
-quote that would otherwise swallow the following separators. Each file is
-read by one task (``multiLine``), so the order of rows within a file is the
-order of its lines; that order decides which line wins for a repeated id.
+quote that would otherwise swallow the following separators. Values never
+hold the separator or a line break, so files are split across tasks like any
+text file. A line's place in its file, which decides which line wins for a
+repeated id, is rebuilt from the split's byte offset (``_metadata``) and the
+row's place within its task.
 """
 
 from __future__ import annotations
@@ -23,19 +25,33 @@ FILE_OPTIONS = {
     "encoding": "ISO-8859-1",
     "quote": "",
     "enforceSchema": "false",
-    "multiLine": "true",
+    "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+# Rows of one task are numbered below 2**24: a task reads at most one split
+# (128 MB by default) and a line has at least 15 bytes (14 separators).
+_ROW_BITS = 24
+
+
+def file_columns(raw: DataFrame) -> DataFrame:
+    """Add the file name and the byte offset of the split each row was read from."""
+    return raw.select("*", F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_block_start").alias("_block"))
+
+
 def with_line_positions(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``: a position increasing with each row's line within its file."""
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
+    """Add ``line_no``: a number that grows with each row's line within its file.
+
+    Splits of a file start at increasing byte offsets, and within a task rows
+    keep file order, so (offset, row within the task) orders the lines.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return (lines.withColumn("line_no", F.shiftleft("_block", _ROW_BITS) + row_in_task).drop("_block"))
 
 
 def read_complaint_file(spark: SparkSession, path: str) -> DataFrame:
     """Read landed bulk files into lines: file_name, line_no and the text fields."""
-    raw = (spark.read.schema(FILE_SCHEMA).options(**FILE_OPTIONS).csv(path)
-           .select("*", F.col("_metadata.file_name").alias("file_name")))
-    return with_line_positions(raw)
+    return with_line_positions(file_columns(spark.read.schema(FILE_SCHEMA).options(**FILE_OPTIONS).csv(path)))

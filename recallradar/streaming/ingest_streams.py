@@ -76,8 +76,8 @@ def stream_bulk_load(spark: SparkSession, landing: str, store: AppendOnlyTable,
     def handle(batch: DataFrame, epoch: int) -> None:
         loads.load_bulk_lines(bulk.with_line_positions(batch), store, segment_name(epoch), quarantine)
     stream = (spark.readStream.schema(bulk.FILE_SCHEMA).options(**bulk.FILE_OPTIONS)
-              .option("maxFilesPerTrigger", files_per_batch).csv(landing)
-              .select("*", F.col("_metadata.file_name").alias("file_name")))
+              .option("maxFilesPerTrigger", files_per_batch).csv(landing))
+    stream = bulk.file_columns(stream)
     _run(stream, handle, checkpoint)
     return appended_rows(store)
 

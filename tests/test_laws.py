@@ -204,3 +204,23 @@ def test_pareto_ends_at_100(spark, sf001):
 def test_explicit_schema_reads(spark, sf001, table):
     schema = COMPLAINT_STORE if table == "cmpl_store" else RECALL_STORE
     assert read_table(spark, sf001, table).schema == schema
+
+
+def test_state_upsert_last_write_wins(spark):
+    from recallradar.schemas import STATE_LOG
+    folder = run_folder(spark, "test-upsert")
+    log = loads.AppendOnlyTable(spark, STATE_LOG, [], folder)
+    state_jobs.state_upsert(log, spark.createDataFrame([("a", "1"), ("b", "x")], "state_key string, state_value string"),
+                            "w-0001")
+    state_jobs.state_upsert(log, spark.createDataFrame([("a", "2")], "state_key string, state_value string"), "w-0002")
+    latest = state.state_latest(log.read())
+    assert {r[0]: r[1] for r in latest.collect()} == {"a": "2", "b": "x"}
+    got = spark.range(1).select(state_jobs.state_get(latest, "a").alias("v"),
+                                state_jobs.state_get(latest, "missing").alias("m")).first()
+    assert (got["v"], got["m"]) == ("2", None)
+
+
+def test_recipient_list_trims(spark):
+    # Made-up addresses for the test.
+    row = spark.range(1).select(alerts.recipient_list(F.lit(" a@example.com, b@example.com ,,")).alias("r")).first()
+    assert row["r"] == ["a@example.com", "b@example.com"]

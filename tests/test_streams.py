@@ -61,3 +61,29 @@ def test_alert_stream_gates_across_batches(spark):
     assert got == {1: True, 2: False, 4: False, 5: True, 6: True}
     batch = {r["run_id"]: r["payload_hash"] for r in alerts.alert_gate_history(payloads, marks).collect()}
     assert streams.stored_fingerprint(log, marks) == batch[6]
+
+
+def test_bulk_file_read_keeps_line_order(spark):
+    """A landed file split across many tasks still ranks lines in file order."""
+    from recallradar.sources import bulk
+    folder = run_folder(spark, "test-bulk-read")
+    local = _local(folder)
+    os.makedirs(local, exist_ok=True)
+    fields = [f.upper() for f in bulk.FILE_SCHEMA.fieldNames()]
+    with open(os.path.join(local, "flat_a.txt"), "w", encoding="latin-1") as out:
+        out.write("|".join(fields) + "\n")
+        for i in range(20000):
+            # Made-up lines; ids repeat every 7 lines, and some narratives start with a quote.
+            row = [str(i % 7), "", "ACME", "X ", "2021", "N", "N", "1.0", "", "ENGINE", "", "", "20230101", "",
+                   ('"café smoke' if i % 5 == 0 else "text") + f" {i}"]
+            out.write("|".join(row) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = bulk.read_complaint_file(spark, folder)
+        assert lines.rdd.getNumPartitions() > 4
+        ordered = [r["cdescr"] for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(ordered) == 20000
+    assert [int(t.rsplit(" ", 1)[1]) for t in ordered] == list(range(20000))
+    assert ordered[0] == '"café smoke 0'
