@@ -58,8 +58,8 @@ def evaluate_alert(payload: DataFrame, marks: DataFrame, outbox: AppendOnlyTable
     spark = payload.sparkSession
     # The payload is at most fifteen rows; keep it so the message does not recompute the scores.
     payload = payload.persist()
-    verdict = alerts.current_alert(payload, effective_marks(marks, outbox, before=segment), alert_name)
-    decision = spark.createDataFrame([verdict.first()], verdict.schema)
+    outcome = alerts.current_alert(payload, effective_marks(marks, outbox, before=segment), alert_name)
+    decision = spark.createDataFrame([outcome.first()], outcome.schema)
     if decision.first()["fires"] and not outbox.is_committed(segment):
         sections = alerts.message_sections(payload.withColumn("_one", F.lit(1)), ["_one"])
         ts = F.lit(run_ts.replace(microsecond=0)).cast("timestamp_ntz")

@@ -103,6 +103,7 @@ def test_keywords_whole_words_only(spark):
 
 
 def test_alias_matching_joins_spellings(spark):
+    # Made-up spellings of made-up models for the test.
     rows = [("FORD", "TR-150", "2021"), ("Ford", "TR150", "2021"), ("FORD", "TR 150 ", "2021"),
             ("FORD", "TR-250", "2021"), ("FORD", "TR-150", "2021")]
     c = spark.createDataFrame([(str(i), *r) for i, r in enumerate(rows)],

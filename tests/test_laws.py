@@ -58,6 +58,7 @@ def test_fingerprint_matches_hashlib(spark):
 
 
 def _payload_rows(spark, runs):
+    """Made-up weekly payloads for the test: one zero-recall line per model listed."""
     rows = []
     for run_id, vehicles in runs:
         for pos, model in enumerate(vehicles, 1):
@@ -118,6 +119,7 @@ def test_bulk_load_accounts_for_every_line(spark, sf001):
 
 
 def test_bulk_first_line_wins_and_conversions(spark):
+    # Made-up bulk file lines for the test, with empty, NULL and repeated ids.
     lines = spark.createDataFrame(
         [("f1", 2, "7", "ACME", "X", "2021", "Y", "", "1.0", "N/A", "ENGINE", "20230331"),
          ("f1", 3, "7", "ACME", "Z", "2021", "N", "N", "2", "0", "", ""),

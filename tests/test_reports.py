@@ -8,7 +8,7 @@ from recallradar.operators import marts, risk
 from recallradar.plans import reports
 from tests.oracle import assert_same, duck
 
-# (job, reference SQL, compare in order)
+# (job, SQL stating the expected rows, compare in order)
 CASES = {
     "vehicle_risk_summary": (reports.vehicle_risk_summary, risk.VEHICLE_RISK_SUMMARY_SQL, False),
     "vehicle_risk_scores": (reports.vehicle_risk_scores, risk.VEHICLE_RISK_SCORES_SQL, False),
