@@ -1,14 +1,15 @@
 """Approximate answers for stores too large to group exactly, each with a stated error bound.
 
-* Distinct counts use a k-minimum-values sketch: each id is hashed to
-  (0, 1] and only the k smallest distinct hashes per group survive, through
-  a ranked window whose limit Spark applies in every task before the shuffle
-  (so a hot vehicle ships at most k hashes per task). A group with fewer than
-  k distinct ids is counted exactly; a larger one is estimated as
-  (k - 1) / (k-th smallest hash), with relative standard error 1/sqrt(k - 2),
-  about 1.1% for k = 8192, so the 5% bound is over four standard errors.
-  (HyperLogLog++ is off by one or more on groups of a dozen ids, which breaks
-  a relative bound.) A vehicle without campaigns is 0 by construction.
+* Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``
+  with lgConfigK 14): a mergeable aggregate that Spark combines in every task
+  before the shuffle, so a hot vehicle ships one small sketch per task. Its
+  relative standard error is 1.04 / sqrt(2^14), about 0.8%, so the 5% bound is
+  six standard errors; small groups stay in the sketch's coupon-list form and
+  come out exact. (``approx_count_distinct``'s HyperLogLog++ is off by one or
+  more on groups of a dozen ids, which breaks a relative bound; a
+  k-minimum-values window does not get Spark's pre-shuffle limit for k above
+  ``spark.sql.optimizer.windowGroupLimitThreshold``.) A vehicle without
+  campaigns is 0 by construction.
 * Heavy hitters use Spark's one-pass frequent-items sketch (bounded counters
   per task, merged) to find candidates above the support, then count just
   those candidates exactly with a broadcast filter.
@@ -18,7 +19,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallradar.functions import scopes
@@ -29,21 +30,15 @@ KEY = list(VEHICLE_KEY)
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def kmv_distinct(df: DataFrame, key: list[str], id_col: str, k: int = 8192, name: str = "est") -> DataFrame:
-    """Estimated distinct ``id_col`` per ``key`` group (exact below ``k`` distinct ids)."""
-    span = 2 ** 53
-    u = ((F.pmod(F.xxhash64(id_col), F.lit(span)) + 1) / F.lit(float(span))).alias("_u")
-    ranked = (df.where(F.col(id_col).isNotNull()).select(*key, u)
-              .withColumn("_r", F.dense_rank().over(Window.partitionBy(*key).orderBy("_u")))
-              .where(F.col("_r") <= k))
-    agg = ranked.groupBy(*key).agg(F.countDistinct("_u").alias("_n"), F.max("_u").alias("_kth"))
-    est = F.when(F.col("_n") < k, F.col("_n").cast("double")).otherwise(F.lit(float(k - 1)) / F.col("_kth"))
-    return agg.select(*key, est.alias(name))
+def sketch_distinct(df: DataFrame, key: list[str], id_col: str, lg_k: int = 14, name: str = "est") -> DataFrame:
+    """Estimated distinct ``id_col`` per ``key`` group from a DataSketches HLL sketch."""
+    return (df.where(F.col(id_col).isNotNull()).groupBy(*key)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(id_col, lg_k)).cast("double").alias(name)))
 
 
-def vehicle_risk_summary_approx(complaints: DataFrame, recalls: DataFrame, k: int = 8192) -> DataFrame:
-    c = kmv_distinct(scopes.SCORING.apply(complaints), KEY, "cmplid", k, "complaints_est")
-    r = kmv_distinct(recalls, KEY, "campno", k, "recalls_est")
+def vehicle_risk_summary_approx(complaints: DataFrame, recalls: DataFrame, lg_k: int = 14) -> DataFrame:
+    c = sketch_distinct(scopes.SCORING.apply(complaints), KEY, "cmplid", lg_k, "complaints_est")
+    r = sketch_distinct(recalls, KEY, "campno", lg_k, "recalls_est")
     return c.join(r, KEY, "left").select(*KEY, "complaints_est",
                                          F.coalesce("recalls_est", F.lit(0.0)).alias("recalls_est"))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from recallradar.functions import scopes
 from recallradar.operators import aliases, approx, feedback, ingest, marts, narratives, risk
 from recallradar.plans import analytics, publishing
@@ -201,3 +203,9 @@ def test_single_scan_marts_equal_direct_queries(spark, odd):
         assert [(f.name, f.dataType) for f in built[name].schema] == [(f.name, f.dataType) for f in want.schema], name
         key = lambda row: tuple((v is None, v if v is not None else 0) for v in row)
         assert sorted(built[name].collect(), key=key) == sorted(want.collect(), key=key), name
+
+
+def test_distinct_sketch_on_a_large_group(spark):
+    ids = spark.range(0, 300000).select(F.lit("g").alias("k"), F.col("id").cast("string").alias("x"))
+    est = approx.sketch_distinct(ids, ["k"], "x").first()["est"]
+    assert abs(est - 300000) <= 0.05 * 300000
