@@ -209,3 +209,13 @@ def test_distinct_sketch_on_a_large_group(spark):
     ids = spark.range(0, 300000).select(F.lit("g").alias("k"), F.col("id").cast("string").alias("x"))
     est = approx.sketch_distinct(ids, ["k"], "x").first()["est"]
     assert abs(est - 300000) <= 0.05 * 300000
+
+
+def test_failure_modes_follow_priority(spark):
+    # Made-up narratives for the test.
+    texts = ["Engine caught FIRE while parked", "car stalled on the highway", "brakes failed, then it stalled",
+             "nothing to report", None]
+    df = spark.createDataFrame([(str(i), "X", t) for i, t in enumerate(texts)],
+                               "cmplid string, compdesc string, cdescr string")
+    got = {r["cmplid"]: r["failure_mode"] for r in narratives.complaint_text_topics(df).collect()}
+    assert got == {"0": "FIRE", "1": "STALL", "2": "STALL", "3": "OTHER", "4": None}
