@@ -26,36 +26,68 @@ from recallradar.sources.tables import read_table
 KEY = list(VEHICLE_KEY)
 
 
-def run_week(spark: SparkSession, root: str, warehouse: str, run_id: int,
-             complaint_responses: DataFrame, recall_responses: DataFrame, run_ts: dt.datetime,
-             recipients: str = "") -> DataFrame:
-    """Run one week against the stores under ``root`` plus everything already stored in ``warehouse``."""
-    segment = f"run-{run_id:08d}"
-    cstore = loads.complaint_store(spark, root, f"{warehouse}/cmpl_store")
-    rstore = loads.recall_store(spark, root, f"{warehouse}/rcl_store")
-    state = loads.state_log(spark, root, f"{warehouse}/etl_state_log")
+def _stores(spark: SparkSession, root: str, warehouse: str):
+    return (loads.complaint_store(spark, root, f"{warehouse}/cmpl_store"),
+            loads.recall_store(spark, root, f"{warehouse}/rcl_store"),
+            loads.state_log(spark, root, f"{warehouse}/etl_state_log"))
+
 
+def segment_of(run_id: int) -> str:
+    return f"run-{run_id:08d}"
+
+
+def complaint_step(spark: SparkSession, root: str, warehouse: str, run_id: int,
+                   responses: DataFrame) -> DataFrame:
+    """Step 1: store the run's complaint responses for the vehicles on the complaint watch list."""
+    segment = segment_of(run_id)
+    cstore, rstore, _ = _stores(spark, root, warehouse)
     scores = risk.risk_scores(risk.vehicle_risk_summary(cstore.read(before=segment), rstore.read(before=segment)))
-    c_list = risk.complaint_watchlist(scores).select(*KEY)
-    c_resp = complaint_responses.where(F.col("run_id") == run_id).join(F.broadcast(c_list), KEY, "left_semi")
-    c_new = loads.ingest_complaint_responses(c_resp, cstore, segment)
+    listed = risk.complaint_watchlist(scores).select(*KEY)
+    polled = responses.where(F.col("run_id") == run_id).join(F.broadcast(listed), KEY, "left_semi")
+    return loads.ingest_complaint_responses(polled, cstore, segment)
+
+
+def recall_step(spark: SparkSession, root: str, warehouse: str, run_id: int, responses: DataFrame,
+                run_ts: dt.datetime) -> DataFrame:
+    """Step 2: store the run's recall responses for the recall watch list, then the recall state."""
+    segment = segment_of(run_id)
+    cstore, rstore, state = _stores(spark, root, warehouse)
+    listed = risk.recall_watchlist(cstore.read()).select(*KEY)
+    polled = responses.where(F.col("run_id") == run_id).join(F.broadcast(listed), KEY, "left_semi")
+    return loads.ingest_recall_responses(polled, rstore, state, segment, run_ts)
 
-    r_list = risk.recall_watchlist(cstore.read()).select(*KEY)
-    r_resp = recall_responses.where(F.col("run_id") == run_id).join(F.broadcast(r_list), KEY, "left_semi")
-    r_new = loads.ingest_recall_responses(r_resp, rstore, state, segment, run_ts)
 
-    counts = publishing.publish_marts(publishing.weekly_marts(cstore.read(), rstore.read()), warehouse, segment)
+def publish_step(spark: SparkSession, root: str, warehouse: str, run_id: int) -> DataFrame:
+    """Step 3: rebuild and publish the six marts as this run."""
+    cstore, rstore, _ = _stores(spark, root, warehouse)
+    return publishing.publish_marts(publishing.weekly_marts(cstore.read(), rstore.read()), warehouse,
+                                    segment_of(run_id))
 
-    published_scores = publishing.read_mart(spark, warehouse, "vehicle_risk_scores", segment)
+
+def alert_step(spark: SparkSession, root: str, warehouse: str, run_id: int, run_ts: dt.datetime,
+               recipients: str = "") -> DataFrame:
+    """Step 4: evaluate the alert on this run's published scores and record it in the outbox."""
+    segment = segment_of(run_id)
+    scores = publishing.read_mart(spark, warehouse, "vehicle_risk_scores", segment)
     outbox = alerting.outbox_table(spark, f"{warehouse}/alert_outbox")
-    decision = alerting.evaluate_alert(alerts.alert_payload(published_scores),
-                                       read_table(spark, root, "alert_marks"), outbox, segment, run_ts, run_id,
-                                       recipients=recipients)
+    return alerting.evaluate_alert(alerts.alert_payload(scores), read_table(spark, root, "alert_marks"), outbox,
+                                   segment, run_ts, run_id, recipients=recipients)
+
 
+def run_week(spark: SparkSession, root: str, warehouse: str, run_id: int,
+             complaint_responses: DataFrame, recall_responses: DataFrame, run_ts: dt.datetime,
+             recipients: str = "") -> DataFrame:
+    """Run one week against the stores under ``root`` plus everything already stored in ``warehouse``.
+
+    Each step skips what a stopped earlier attempt of the same run already committed.
+    """
+    c_new = complaint_step(spark, root, warehouse, run_id, complaint_responses)
+    r_new = recall_step(spark, root, warehouse, run_id, recall_responses, run_ts)
+    counts = publish_step(spark, root, warehouse, run_id)
+    decision = alert_step(spark, root, warehouse, run_id, run_ts, recipients)
     steps = [("complaints_appended", c_new.count()), ("recalls_appended", r_new.count())]
     steps += [(f"mart:{r['mart']}", r["row_count"]) for r in counts.collect()]
-    fired = decision.select("fires").first()["fires"]
-    steps.append(("alert_fired", int(bool(fired))))
+    steps.append(("alert_fired", int(bool(decision.first()["fires"]))))
     return spark.createDataFrame(
         [(run_id, name, int(n)) for name, n in steps], "run_id long, step string, rows long")
 
