@@ -219,3 +219,11 @@ def test_failure_modes_follow_priority(spark):
                                "cmplid string, compdesc string, cdescr string")
     got = {r["cmplid"]: r["failure_mode"] for r in narratives.complaint_text_topics(df).collect()}
     assert got == {"0": "FIRE", "1": "STALL", "2": "STALL", "3": "OTHER", "4": None}
+
+
+def test_added_views_match_sql(spark, sf001, odd):
+    from recallradar.operators import insights
+    from tests.oracle import assert_same
+    for root in (sf001, odd):
+        assert_same(analytics.component_terms(spark, root), duck(root, insights.COMPONENT_TERMS_SQL), ordered=True)
+        assert_same(analytics.recall_response_lag(spark, root), duck(root, insights.RECALL_RESPONSE_LAG_SQL))
