@@ -102,7 +102,12 @@ def unseen_rows(batch: DataFrame, known: DataFrame, key: str, broadcast_limit: i
 
 def new_api_complaints(responses: DataFrame, store: DataFrame) -> DataFrame:
     """Complaints to append: first record per id across the responses, not already stored."""
-    winners = first_per_key(normalize_api_complaints(responses), "cmplid", API_ORDER)
+    return new_from_normalized(normalize_api_complaints(responses), store)
+
+
+def new_from_normalized(records: DataFrame, store: DataFrame) -> DataFrame:
+    """As ``new_api_complaints``, from records already normalized."""
+    winners = first_per_key(records, "cmplid", API_ORDER)
     return unseen_rows(winners, store, "cmplid").select(*LOADED_API_COLUMNS, "run_id")
 
 

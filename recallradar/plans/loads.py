@@ -65,8 +65,10 @@ def ingest_by_run(spark: SparkSession, root: str) -> DataFrame:
     responses = read_table(spark, root, "cmpl_api_responses")
     requests = responses.groupBy("run_id").agg(F.countDistinct("request_id").alias("requests"))
     failed = resp.failed_requests(responses, "complaint").groupBy("run_id").agg(F.count(F.lit(1)).alias("failed"))
-    records = ingest.normalize_api_complaints(responses).groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
-    appended = (ingest.new_api_complaints(responses, read_table(spark, root, "cmpl_store"))
+    # Bodies are parsed once; the record counts and the ingest both read the parsed records.
+    normalized = ingest.normalize_api_complaints(responses).persist()
+    records = normalized.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
+    appended = (ingest.new_from_normalized(normalized, read_table(spark, root, "cmpl_store"))
                 .groupBy("run_id").agg(F.count(F.lit(1)).alias("appended")))
     out = requests
     for part in (failed, records, appended):
