@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,13 +114,20 @@ def publish_marts(tables: dict[str, DataFrame], warehouse: str, run_id: str) ->
     runs = runs_table(spark, warehouse)
     if not runs.is_committed(run_id):
         path = f"{warehouse}/marts/{run_id}/attempt-{uuid.uuid4().hex}"
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        write_all({f"{path}/{name}": df for name, df in tables.items()})
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         runs.append(spark.createDataFrame([(run_id, now, path, list(tables))], RUNS), run_id)
     return mart_row_counts(spark, warehouse, list(tables), run_id)
 
 
+def write_all(outputs: dict[str, DataFrame], parallel: int = 6) -> None:
+    """Write independent tables as concurrent Spark jobs; raise if any write fails."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(outputs)))) as pool:
+        futures = [pool.submit(df.write.mode("errorifexists").parquet, path) for path, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def run_path(spark: SparkSession, warehouse: str, run_id: str | None = None) -> str:
     """Folder of a published run's marts (the newest published run by default)."""
     runs = runs_table(spark, warehouse)
