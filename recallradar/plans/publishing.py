@@ -180,11 +180,13 @@ def write_bootstrap(tables: dict[str, DataFrame], warehouse: str, build_id: str)
     """Write each initial-build table as build ``build_id`` (the newest build is the current one);
     return row counts."""
     spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for name, df in tables.items():
-        written = AppendOnlyTable(spark, None, [], f"{warehouse}/{name}").append(df, build_id)
-        parts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("table_name"), "row_count"))
+    # The tables are independent, so their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(AppendOnlyTable(spark, None, [], f"{warehouse}/{name}").append, df, build_id)
+                   for name, df in tables.items()}
+        written = {name: f.result() for name, f in futures.items()}
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in written.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
