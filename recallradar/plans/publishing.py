@@ -1,10 +1,11 @@
 """Publishing derived tables: the six weekly marts, the initial-build tables, and file exports.
 
-The marts of one refresh are written under ``<warehouse>/marts/<run_id>/<mart>``
-and then published by appending one row to the ``runs`` table. Readers follow
-the newest published run, so they see all six tables of one run or all six of
-the previous one: a refresh stopped before its runs row leaves the previous
-run visible, and its partial files are never read.
+The marts of one refresh are written, as concurrent jobs, under
+``<warehouse>/marts/<run_id>/<attempt>/<mart>`` and then published by
+appending one row, naming that attempt folder, to the ``runs`` table. Readers
+follow the newest published run, so they see all six tables of one run or all
+six of the previous one: a refresh stopped before its runs row leaves the
+previous run visible, and its partial files are never read.
 """
 
 from __future__ import annotations
