@@ -59,3 +59,18 @@ def test_weekly_run_stopped_after_a_step_recovers(spark, sf001, done):
     resumed = sorted(weekly.run_week(spark, sf001, stopped, 60, cr, rr, when).collect())
     assert resumed == expected
     assert _marts(spark, stopped) == _marts(spark, straight)
+
+
+def test_scope_filters_reach_the_scan(spark, sf001):
+    plan = _plan(reports.component_analysis(spark, sf001))
+    assert "PushedFilters: [IsNotNull(yeartxt), GreaterThanOrEqual(yeartxt,2020), LessThanOrEqual(yeartxt,2024)" in plan
+
+
+def test_top_ten_per_year_limits_before_the_shuffle(spark, sf001):
+    physical = _plan(reports.yearly_rankings(spark, sf001))
+    assert "WindowGroupLimit" in physical and "Partial" in physical
+
+
+def test_unlimited_ranking_scans_once(spark, sf001):
+    physical = _plan(reports.ratio_ranking(spark, sf001))
+    assert physical.count("InMemoryTableScan") >= 2 and "Window [row_number()" not in physical
