@@ -34,8 +34,8 @@ def test_no_python_in_plans(spark, sf001, job):
 
 def test_raw_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(reports.vehicle_risk_summary(spark, sf001))
-    assert "ReadSchema: struct<cmplid:string,maketxt:string,modeltxt:string,yeartxt:string>" in plan.replace(
-        "\n", " ") or "cdescr" not in plan
+    assert "ReadSchema: struct<cmplid:string,maketxt:string,modeltxt:string,yeartxt:string>" in plan
+    assert "cdescr" not in plan
 
 
 def _marts(spark, warehouse):
