@@ -91,6 +91,27 @@ def alert_gate_history(payloads: DataFrame, marks: DataFrame, alert_name: str =
     return gate_history(fp, stored_hash(marks, alert_name)).select("run_id", "run_ts", "payload_hash", "fires")
 
 
+def vehicle_sets(payload: DataFrame, group: list[str]) -> DataFrame:
+    """Per group: the SHA-256 of the payload's sorted (section, vehicle) lines, ignoring order and values."""
+    lines = payload.select(*group, F.concat_ws("-", "section", "maketxt", "modeltxt", "yeartxt").alias("_v"))
+    return (lines.groupBy(*group).agg(F.array_sort(F.collect_set("_v")).alias("_vs"))
+            .select(*group, F.sha2(F.array_join("_vs", "|"), 256).alias("vehicle_set_hash")))
+
+
+def alert_suppression_report(payloads: DataFrame, marks: DataFrame, alert_name: str = ALERT_NAME) -> DataFrame:
+    """Replayed gate decisions with whether each firing run named the same vehicles as the run before.
+
+    A run that fires although its set of (section, vehicle) lines equals the previous run's fired
+    only because positions or values moved; ``same_vehicles`` marks those candidates for suppression.
+    """
+    gated = alert_gate_history(payloads, marks, alert_name)
+    sets = vehicle_sets(payloads, ["run_id"])
+    prev = F.lag("vehicle_set_hash").over(Window.orderBy("run_id"))
+    return (gated.join(sets, "run_id")
+            .withColumn("same_vehicles", F.coalesce(F.col("vehicle_set_hash") == prev, F.lit(False)))
+            .select("run_id", "run_ts", "payload_hash", "vehicle_set_hash", "fires", "same_vehicles"))
+
+
 def _message_line(section: str) -> Column:
     tail = " complaints, ZERO recalls" if section == ZERO_RECALL else " complaints per recall"
     return F.concat(F.lit(BULLET + " "), F.concat_ws(" ", "maketxt", "modeltxt", "yeartxt"),
@@ -181,3 +202,14 @@ SELECT 'critical_vehicle_risk' AS alert_name, CAST(lines AS BIGINT) AS lines, pa
        payload_hash IS NOT NULL AND payload_hash IS DISTINCT FROM (SELECT h FROM m) AS fires
 FROM h
 """
+
+ALERT_SUPPRESSION_REPORT_SQL = f"""
+WITH g AS ({ALERT_GATE_HISTORY_SQL}),
+v AS (SELECT run_id, sha256(string_agg(DISTINCT section || '-' || maketxt || '-' || modeltxt || '-' || yeartxt,
+                                       '|' ORDER BY section || '-' || maketxt || '-' || modeltxt || '-' || yeartxt))
+                    AS vehicle_set_hash
+      FROM alert_payloads GROUP BY run_id)
+SELECT g.run_id, g.run_ts, g.payload_hash, v.vehicle_set_hash, g.fires,
+       COALESCE(v.vehicle_set_hash = LAG(v.vehicle_set_hash) OVER (ORDER BY g.run_id), false) AS same_vehicles
+FROM g JOIN v USING (run_id)
+"""

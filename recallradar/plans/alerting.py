@@ -97,3 +97,8 @@ def alert_outbox_messages(spark: SparkSession, root: str) -> DataFrame:
     outbox = AppendOnlyTable(spark, None, [], run_folder(spark, "alert_outbox_messages") + "/alert_outbox")
     return outbox.append(messages, "history").select("run_id", "run_ts", "payload_hash", "zero_recall_lines",
                                                      "ratio_lines")
+
+
+def alert_suppression_report(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.alert_suppression_report(read_table(spark, root, "alert_payloads"),
+                                           read_table(spark, root, "alert_marks"))

@@ -71,3 +71,9 @@ def test_more_jobs_match_sql(spark, request, where, name):
     root = request.getfixturevalue(where)
     job, sql = MORE[name]
     assert_same(job(spark, root), duck(root, sql))
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_alert_suppression_report_matches_sql(spark, request, where):
+    root = request.getfixturevalue(where)
+    assert_same(alerting.alert_suppression_report(spark, root), duck(root, alerts.ALERT_SUPPRESSION_REPORT_SQL))
