@@ -65,11 +65,10 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
     def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches):
             sets = _shingles(part)
-            ranges = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            yield from exchange.pack(_set_ids(sets), ranges, np.concatenate(sets), buckets)
+            yield exchange.pack(np.repeat(_set_ids(sets), [len(s) for s in sets]), np.concatenate(sets), buckets)
 
     def count_sets(bucket: pa.Table) -> pa.Table:
-        sets, hashes = exchange.unpack(bucket)
+        sets, hashes, _ = exchange.unpack(bucket)
         order = np.argsort(hashes)
         sets, hashes = sets[order], hashes[order]
         again = hashes[1:] == hashes[:-1]
@@ -84,14 +83,12 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         counts = np.repeat(counts, counts)
         sets, hashes, counts = sets[counts > 1], hashes[counts > 1], counts[counts > 1]
         order = np.argsort(sets, kind="stable")
-        shared = pa.StructArray.from_arrays(
-            [pa.array(counts[order], pa.int64()), pa.array(hashes[order].astype(np.int64))], names=["sets", "shingle"])
-        return exchange.lists_by_key(sets[order], shared, ("set_id", "shared"))
+        return pa.Table.from_batches([exchange.pack(sets[order], hashes[order], buckets, by_key=True, notes=counts[order])])
 
     packed = docs.select("key", "text").mapInArrow(pack_sets, exchange.PACKED_SCHEMA)
-    shared = "array<struct<sets:long,shingle:long>>"
-    return (packed.groupBy("bucket").applyInArrow(count_sets, f"set_id long, shared {shared}")
-            .groupBy("set_id").agg(F.flatten(F.collect_list("shared")).alias("shared")))
+    found = exchange.lists_by_key(packed.groupBy("bucket").applyInArrow(count_sets, exchange.PACKED_SCHEMA))
+    return found.select(F.col("key").alias("set_id"), F.arrays_zip(F.col("notes").alias("sets"), F.col("hashes").alias("shingle"))
+                        .alias("shared"))
 
 
 def _candidates(profiles: DataFrame, docs: DataFrame) -> DataFrame:

@@ -34,22 +34,22 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         for part in text_parts(batches):
             words = find_words(part.column("text"))
             starts, ends, ranges = words.windows(size)
-            yield from exchange.pack(part.column("key").to_numpy(), ranges, span_hashes(words.hashes(), starts, ends),
-                                     buckets)
+            yield exchange.pack(np.repeat(part.column("key").to_numpy(), np.diff(ranges)),
+                                span_hashes(words.hashes(), starts, ends), buckets)
 
     def later_copies(bucket: pa.Table) -> pa.Table:
-        keys, hashes = exchange.unpack(bucket)
+        keys, hashes, _ = exchange.unpack(bucket)
         order = np.argsort(hashes)
         keys, hashes = keys[order], hashes[order]
         starts = exchange.group_starts(hashes)
         first = np.repeat(np.minimum.reduceat(keys, starts), np.diff(np.append(starts, len(keys))))
         keys, hashes = keys[keys > first], hashes[keys > first]
         order = np.argsort(keys, kind="stable")
-        return exchange.lists_by_key(keys[order], pa.array(hashes[order].astype(np.int64)), ("key", "repeated"))
+        return pa.Table.from_batches([exchange.pack(keys[order], hashes[order], buckets, by_key=True)])
 
     packed = docs.where("key is not null").select("key", "text").mapInArrow(pack_windows, exchange.PACKED_SCHEMA)
-    return (packed.groupBy("bucket").applyInArrow(later_copies, "key long, repeated array<long>")
-            .groupBy("key").agg(F.flatten(F.collect_list("repeated")).alias("repeated")))
+    later = packed.groupBy("bucket").applyInArrow(later_copies, exchange.PACKED_SCHEMA)
+    return exchange.lists_by_key(later).select("key", F.col("hashes").alias("repeated"))
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id",

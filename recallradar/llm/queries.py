@@ -6,10 +6,21 @@ per row (counts, digests, ids); the operators themselves return texts, spans and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallradar.llm import embedding_dedup, line_runs, ngram_join, packing, passages, token_store, vector_search, warc
+from recallradar.llm import (
+    byte_bpe,
+    embedding_dedup,
+    line_runs,
+    ngram_join,
+    packing,
+    passages,
+    token_store,
+    toxicity,
+    vector_search,
+    warc,
+)
 from recallradar.session import run_folder
 
 #: One or more of the bytes that separate words.
@@ -68,3 +79,28 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings with equal labels and a cosine of at least 0.93."""
     return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """A fixed third of all documents whose labels no model sees."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, root: str) -> toxicity.SentenceModel:
+    labels = docs.sparkSession.read.parquet(f"{root}/labels.parquet")
+    return toxicity.train(docs, labels.where(~held_out()))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of the held-out third."""
+    docs = _documents(spark, root)
+    scored = toxicity.score_documents(docs, toxicity_model(docs, root))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"), "worst_sentence")
+
+
+def byte_level_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with byte-level BPE, decode the ids, and report digests of both."""
+    encoded = byte_bpe.encode_texts(_documents(spark, root)).withColumn("ids_sha256", F.sha2("ids", 256))
+    return byte_bpe.decode_texts(encoded).select("doc_id", "n_tokens", "ids_sha256",
+                                                 F.sha2("decoded", 256).alias("decoded_sha256"))
