@@ -29,26 +29,19 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     length = vectors.agg(F.mode(F.size("vector"))).first()[0]
     if length is None:
         return np.zeros((0, 0))
-    unit = vectors.where(F.size("vector") == length).select(array_to_vector("vector").alias("vector"))
-    if unit.limit(2).count() < 2:
+    equal = vectors.where(F.size("vector") == length).select(array_to_vector("vector").alias("vector"))
+    if equal.limit(2).count() < 2:
         return np.eye(length)
-    return PCA(k=length, inputCol="vector", outputCol="rotated").fit(unit).pc.toArray()
+    return PCA(k=length, inputCol="vector", outputCol="rotated").fit(equal).pc.toArray()
 
 
-def _unit_vectors(rows: DataFrame, key: str, vector: str, label: str) -> DataFrame:
-    """``id``, ``label`` and ``vector`` scaled to length 1, one row per key.
-
-    Dividing by the largest component first keeps squares from overflowing or vanishing.
-    """
+def _labelled_vectors(rows: DataFrame, key: str, vector: str, label: str) -> DataFrame:
+    """``id``, ``label`` and ``vector`` of the rows that can be compared, one row per key."""
     labelled = rows.where(f"`{label}` is not null and `{key}` is not null").select(
         F.col(f"`{key}`").alias("id"), F.struct(F.col(f"`{label}`").alias("label"),
                                                 F.col(f"`{vector}`").alias("vector")).alias("row"))
     single = labelled.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
-    return (finite_vectors(single, "id", "vector", "label")
-            .withColumn("largest", F.expr("array_max(transform(vector, x -> abs(x)))")).where("largest > 0")
-            .withColumn("vector", F.expr("transform(vector, x -> x / largest)"))
-            .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"))
-            .select("id", "label", F.expr("transform(vector, x -> x / norm)").alias("vector")))
+    return finite_vectors(single, "id", "vector", "label")
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = SIMILAR_COSINE, key: str = "vec_id",
@@ -60,7 +53,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = SIMILAR_COSINE
     null, empty, zero or hold a null or non-finite component, and rows without a label or key, are linked
     with nothing. Rows that repeat a key count as one vector, the first by value.
     """
-    usable = _unit_vectors(vectors, key, vector, label)
+    usable = _labelled_vectors(vectors, key, vector, label)
     axes = principal_axes(usable)
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -79,6 +72,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = SIMILAR_COSINE
 def _similar_vectors(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     ids, block = tile.column("id").to_numpy(), tile.column("block").to_numpy()
     unit = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    unit = unit / np.maximum(np.abs(unit).max(axis=1, keepdims=True), np.finfo(float).tiny)  # else squares may overflow
+    unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), np.finfo(float).tiny)
     rotated = unit @ axes if len(axes) == unit.shape[1] else unit
     within = tile.column("low")[0].as_py() == tile.column("high")[0].as_py()
     left = np.arange(len(ids)) if within else np.flatnonzero(block == block.min())
