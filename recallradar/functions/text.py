@@ -11,13 +11,17 @@ EIGHT_DIGITS = r"^[0-9]{8}\z"
 SLASHED_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
+# Digits with an optional sign, decimals and exponent; casts would also take a type suffix, as in 1d.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def empty_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
 def whole_number_or_zero(c: Column) -> Column:
     """Read a text field as a whole number (``1.0`` counts); empty or non-numeric gives 0."""
-    num = c.try_cast("double")
+    num = F.when(c.rlike(NUMBER), c.try_cast("double"))
     whole = F.when(num == F.floor(num), num.try_cast("long"))
     return F.coalesce(whole, F.lit(0).cast("long"))
 

@@ -24,8 +24,6 @@ from recallradar.functions.text import empty_to_null, whole_number_or_zero
 from recallradar.schemas import LOADED_API_COLUMNS, LOADED_FILE_COLUMNS, LOADED_RECALL_COLUMNS
 from recallradar.sources.responses import complaint_records, recall_records
 
-# Batch ids broadcast into a store scan at most; larger batches use a shuffled join.
-BROADCAST_ID_LIMIT = 2_000_000
 # Order in which API records compete for the same id.
 API_ORDER = ("run_id", "watch_rank", "request_id", "pos")
 # Order in which bulk file lines compete for the same id.
@@ -82,22 +80,14 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return df.groupBy(key).agg(F.min(packed).alias("_w")).select(key, "_w._row.*")
 
 
-def present_ids(ids: DataFrame, known: DataFrame, key: str, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
-    """The distinct values of ``ids[key]`` that also occur in ``known[key]``.
+def present_ids(ids: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``ids[key]`` that also occur in ``known[key]``."""
+    return ids.select(key).distinct().join(known.select(key), key, "left_semi")
 
-    Small id sets (checked by counting them) are broadcast into the scan of
-    ``known``; larger ones fall back to a shuffled semi join.
-    """
-    ids = ids.select(key).where(F.col(key).isNotNull()).distinct()
-    if ids.count() <= broadcast_limit:
-        return known.select(key).join(F.broadcast(ids), key, "left_semi").distinct()
-    return ids.join(known.select(key), key, "left_semi")
 
-
-def unseen_rows(batch: DataFrame, known: DataFrame, key: str, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+def unseen_rows(batch: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not in ``known`` (exact match)."""
-    present = present_ids(batch, known, key, broadcast_limit)
-    return batch.join(present, key, "left_anti")
+    return batch.join(known.select(key), key, "left_anti")
 
 
 def new_api_complaints(responses: DataFrame, store: DataFrame) -> DataFrame:
@@ -131,9 +121,8 @@ def bulk_load_rejects(lines: DataFrame, store: DataFrame) -> DataFrame:
     first = first_per_key(with_id.select("cmplid", "file_name", "line_no"), "cmplid", FILE_ORDER) \
         .select("cmplid", F.col("file_name").alias("_ff"), F.col("line_no").alias("_fl"))
     stored = present_ids(with_id, store, "cmplid")
-    tagged = (with_id.select("file_name", "line_no", "cmplid")
-              .join(first, "cmplid", "left")
-              .join(stored.withColumn("_stored", F.lit(True)), "cmplid", "left"))
+    known = first.join(stored.withColumn("_stored", F.lit(True)), "cmplid", "left")
+    tagged = with_id.select("file_name", "line_no", "cmplid").join(known, "cmplid")
     reason = (F.when(F.col("_stored"), F.lit("already_stored"))
               .when((F.col("file_name") != F.col("_ff")) | (F.col("line_no") != F.col("_fl")), "duplicate_line"))
     rest = tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()) \

@@ -18,12 +18,12 @@ def component_terms(complaints: DataFrame, scope: scopes.Scope = scopes.COMPONEN
     """Complaints per single component term.
 
     Complaints from the lookup service list their components joined by commas
-    ('ENGINE,STEERING', sometimes with a space after the comma or a trailing
-    space). Each list is split, each term trimmed and upper-cased, and a
+    ('ENGINE,STEERING'); a comma with a space after it belongs to a name, as in
+    'ENGINE, HYDRAULIC'. Each list is split, each term trimmed and upper-cased, and a
     complaint counts once per distinct term it names; the exact-text summary
     counts the whole list as one value instead.
     """
-    terms = F.array_distinct(F.filter(F.transform(F.split(F.col("compdesc"), ","), lambda t: F.upper(F.trim(t))),
+    terms = F.array_distinct(F.filter(F.transform(F.split(F.col("compdesc"), ",(?! )"), lambda t: F.upper(F.trim(t))),
                                       lambda t: t != ""))
     exploded = scope.apply(complaints).select(F.explode(terms).alias("component_term"), "crash", "fire",
                                               "injured", "deaths")
@@ -53,7 +53,8 @@ def recall_response_lag(complaints: DataFrame, recalls: DataFrame, scope: scopes
 
 COMPONENT_TERMS_SQL = """
 WITH t AS (
-  SELECT unnest(list_distinct(list_filter(list_transform(string_split(compdesc, ','), lambda x: upper(trim(x))),
+  SELECT unnest(list_distinct(list_filter(list_transform(string_split(replace(compdesc, ', ', chr(1)), ','),
+                                                         lambda x: upper(trim(replace(x, chr(1), ', ')))),
                                           lambda x: x <> ''))) AS component_term, crash, fire, injured, deaths
   FROM cmpl_store
   WHERE yeartxt BETWEEN '2020' AND '2024' AND maketxt NOT IN ('UNKNOWN','FIRESTONE','GOODYEAR'))

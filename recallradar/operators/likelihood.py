@@ -27,7 +27,7 @@ FEATURES = ("log_complaints", "recent_share", "crash_rate", "fire_rate", "injury
             "log_components")
 
 
-def vehicle_features(complaints: DataFrame, recalls: DataFrame, min_complaints: int = 5) -> DataFrame:
+def vehicle_features(complaints: DataFrame, recalls: DataFrame) -> DataFrame:
     filed = F.coalesce(yyyymmdd_date(F.col("ldate")), slashed_date(F.col("ldate")))
     c = scopes.SCORING.apply(complaints).withColumn("_year", F.year(filed))
     latest = c.agg(F.max("_year")).scalar()
@@ -36,8 +36,7 @@ def vehicle_features(complaints: DataFrame, recalls: DataFrame, min_complaints:
         F.count_if(F.col("_year") == latest).alias("_recent"),
         F.count_if(F.col("crash") == "Y").alias("_crash"), F.count_if(F.col("fire") == "Y").alias("_fire"),
         F.sum(F.coalesce("injured", F.lit(0))).alias("_inj"), F.sum(F.coalesce("deaths", F.lit(0))).alias("_dead"),
-        F.countDistinct("compdesc").alias("_comps"))
-        .where(F.col("complaints") >= min_complaints))
+        F.countDistinct("compdesc").alias("_comps")))
     n = F.col("complaints").cast("double")
     labels = recalls.where(F.col("campno").isNotNull()).select(*KEY).distinct().withColumn("_has", F.lit(1.0))
     return (per.join(labels, KEY, "left").select(

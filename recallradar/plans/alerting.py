@@ -36,7 +36,7 @@ def outbox_table(spark: SparkSession, folder: str) -> AppendOnlyTable:
 
 
 def effective_marks(marks: DataFrame, outbox: AppendOnlyTable, before: str | None = None) -> DataFrame:
-    """Last stored fingerprint per alert: the newest outbox row (of segments before ``before``)
+    """Last stored fingerprint per alert: the newest outbox row (of segments committed before ``before``)
     wins over the marks table."""
     sent = outbox.read(before=before).select("alert_name", F.col("payload_hash").alias("last_payload_hash"),
                                 F.col("run_ts").alias("updated_at"), F.lit(1).alias("_src"), "run_id")
@@ -51,7 +51,7 @@ def evaluate_alert(payload: DataFrame, marks: DataFrame, outbox: AppendOnlyTable
                    alert_name: str = alerts.ALERT_NAME, recipients: str = "") -> DataFrame:
     """Gate the payload against the stored fingerprint; when it fires, append the message to the outbox.
 
-    The decision reads only outbox segments named before ``segment``, so it is
+    The decision reads only outbox segments committed before ``segment``, so it is
     the same whether or not this run's own row has been written (a rerun
     returns the same decision and writes nothing twice).
     """

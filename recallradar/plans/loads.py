@@ -83,7 +83,7 @@ def campaign_multi_vehicle(spark: SparkSession, root: str) -> DataFrame:
     multi = (recs.groupBy("campno").agg(F.countDistinct("maketxt", "modeltxt", "yeartxt").alias("vehicles"))
              .where(F.col("vehicles") >= 2))
     present = ingest.present_ids(multi.select("campno"), read_table(spark, root, "rcl_store"), "campno")
-    return (multi.join(F.broadcast(present.withColumn("in_store", F.lit(True))), "campno", "left")
+    return (multi.join(present.withColumn("in_store", F.lit(True)), "campno", "left")
             .select("campno", "vehicles", F.coalesce("in_store", F.lit(False)).alias("in_store")))
 
 

@@ -23,8 +23,8 @@ def distinct_requests(responses: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    # try_parse_json rejects any incomplete or invalid text; the first character tells an object.
-    return F.coalesce(F.try_parse_json(body).isNotNull() & F.ltrim(body).startswith("{"), F.lit(False))
+    # keys exist only for an object that is complete; the last character tells whether other text follows it
+    return F.coalesce(F.json_object_keys(body).isNotNull() & F.btrim(body, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
 
 
 def usable_body(responses: DataFrame) -> Column:

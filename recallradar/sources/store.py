@@ -7,6 +7,10 @@ anything else. A job stopped half-way therefore leaves no visible rows, and
 running it again writes a new attempt and commits it. A segment that is
 already committed is never written again, which makes a replayed micro-batch
 (same segment name) a no-op.
+
+The marker also holds the segment's place in the order of commits. What came
+before a segment, and which one is the newest, follows that order, so jobs may
+name their segments as they like and still share a table.
 """
 
 from __future__ import annotations
@@ -31,34 +35,45 @@ class AppendOnlyTable:
         self.base = list(base)
         self.segments = segments.rstrip("/") if segments else None
 
-    def _committed_path(self, name: str) -> str | None:
-        attempt = fs.read_text(self.spark, f"{self.segments}/{name}/{MARKER}")
-        return f"{self.segments}/{name}/{attempt.strip()}" if attempt else None
+    def _commit(self, name: str) -> tuple[int, str] | None:
+        """Place in the order of commits, and folder, of a committed segment."""
+        marker = fs.read_text(self.spark, f"{self.segments}/{name}/{MARKER}")
+        if not marker:
+            return None
+        attempt, place = marker.split()
+        return int(place), f"{self.segments}/{name}/{attempt}"
 
-    def committed_segments(self) -> list[tuple[str, str]]:
+    def _commits(self) -> list[tuple[int, str, str]]:
         if not self.segments:
             return []
-        out = []
-        for name in fs.child_dirs(self.spark, self.segments):
-            path = self._committed_path(name)
-            if path:
-                out.append((name, path))
-        return out
+        found = ((self._commit(name), name) for name in fs.child_dirs(self.spark, self.segments))
+        return sorted((commit[0], name, commit[1]) for commit, name in found if commit)
+
+    def committed_segments(self) -> list[tuple[str, str]]:
+        """Name and folder of every committed segment, oldest commit first."""
+        return [(name, path) for _, name, path in self._commits()]
 
     def is_committed(self, name: str) -> bool:
         return bool(self.segments) and fs.exists(self.spark, f"{self.segments}/{name}/{MARKER}")
 
     def read(self, before: str | None = None) -> DataFrame:
-        """All rows: the base plus every committed segment (only those named before ``before``, if given)."""
-        paths = [p for n, p in self.committed_segments() if before is None or n < before]
-        return read_parquet(self.spark, self.schema, *self.base, *paths)
+        """All rows: the base plus every committed segment.
+
+        With ``before``, what the job that writes that segment may build on: all segments while it is not
+        committed, and those committed earlier once it is.
+        """
+        commits = self._commits()
+        names = [name for _, name, _ in commits]
+        paths = [path for _, _, path in commits]
+        return read_parquet(self.spark, self.schema, *self.base,
+                            *(paths[:names.index(before)] if before in names else paths))
 
     def read_segment(self, name: str) -> DataFrame:
         """The rows of one committed segment, with the columns they were written with."""
-        path = self._committed_path(name)
-        if not path:
+        commit = self._commit(name)
+        if not commit:
             raise ValueError(f"segment {name} is not committed")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(commit[1])
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` as segment ``name`` unless it is committed already; return the segment's rows."""
@@ -68,5 +83,6 @@ class AppendOnlyTable:
             attempt = f"attempt-{uuid.uuid4().hex}"
             rows.write.mode("errorifexists").parquet(
                 f"{self.segments}/{name}/{attempt}")
-            fs.write_text(self.spark, f"{self.segments}/{name}/{MARKER}", attempt)
+            place = max((place for place, _, _ in self._commits()), default=0) + 1
+            fs.write_text(self.spark, f"{self.segments}/{name}/{MARKER}", f"{attempt} {place}")
         return self.read_segment(name)

@@ -12,6 +12,7 @@ accepted whatever their dates.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from recallradar.operators import alerts
 from recallradar.operators.ingest import first_per_key, unseen_rows
 from recallradar.plans import loads
 from recallradar.schemas import ALERT_PAYLOADS, COMPLAINT_STORE, LOOKUP_RESPONSES
-from recallradar.sources import bulk
+from recallradar.sources import bulk, fs
 from recallradar.sources.store import AppendOnlyTable
 
 # Ids already counted by the vehicle-count stream, with the vehicle they count for.
@@ -35,12 +36,18 @@ GATE_LOG = StructType([StructField("run_id", LongType()), StructField("run_ts",
                        StructField("message", StringType())])
 
 
-def segment_name(epoch: int) -> str:
-    return f"batch-{epoch:012d}"
+def segment_name(stream_id: str, epoch: int) -> str:
+    """A micro-batch's segment: the same when it is replayed, another for every other stream."""
+    return f"batch-{stream_id}-{epoch:012d}"
 
 
-def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str) -> None:
+    """Call ``handle`` with each micro-batch and its segment name, which holds the id in the stream's checkpoint."""
+    def named(batch: DataFrame, epoch: int) -> None:
+        stream_id = json.loads(fs.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        handle(batch, segment_name(stream_id, epoch))
+
+    query = (stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -54,8 +61,8 @@ def response_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 def stream_complaint_ingest(spark: SparkSession, landing: str, store: AppendOnlyTable, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Ingest complaint responses as they land; return every row the stream has appended so far."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        loads.ingest_complaint_responses(batch, store, segment_name(epoch))
+    def handle(batch: DataFrame, name: str) -> None:
+        loads.ingest_complaint_responses(batch, store, name)
     _run(response_stream(spark, landing, files_per_batch), handle, checkpoint)
     return appended_rows(store)
 
@@ -63,9 +70,9 @@ def stream_complaint_ingest(spark: SparkSession, landing: str, store: AppendOnly
 def stream_recall_ingest(spark: SparkSession, landing: str, store: AppendOnlyTable, state: AppendOnlyTable,
                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Ingest recall responses as they land, updating the recall state after each non-empty append."""
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, name: str) -> None:
         run_ts = batch.agg(F.max("requested_at")).first()[0] or dt.datetime(1970, 1, 1)
-        loads.ingest_recall_responses(batch, store, state, segment_name(epoch), run_ts)
+        loads.ingest_recall_responses(batch, store, state, name, run_ts)
     _run(response_stream(spark, landing, files_per_batch), handle, checkpoint)
     return appended_rows(store)
 
@@ -73,8 +80,8 @@ def stream_recall_ingest(spark: SparkSession, landing: str, store: AppendOnlyTab
 def stream_bulk_load(spark: SparkSession, landing: str, store: AppendOnlyTable, quarantine: AppendOnlyTable,
                      checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Load bulk complaint files as they land (in file-name order); return every row appended so far."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        loads.load_bulk_lines(bulk.with_line_positions(batch), store, segment_name(epoch), quarantine)
+    def handle(batch: DataFrame, name: str) -> None:
+        loads.load_bulk_lines(bulk.with_line_positions(batch), store, name, quarantine)
     stream = (spark.readStream.schema(bulk.FILE_SCHEMA).options(**bulk.FILE_OPTIONS)
               .option("maxFilesPerTrigger", files_per_batch).csv(landing))
     stream = bulk.file_columns(stream)
@@ -98,8 +105,7 @@ def stream_vehicle_counts(spark: SparkSession, landing: str, counted: AppendOnly
     segment; an id already counted is skipped. The running count of a vehicle
     is the number of counted ids it holds, so a restart recounts nothing.
     """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        name = segment_name(epoch)
+    def handle(batch: DataFrame, name: str) -> None:
         fresh = first_per_key(scope.apply(batch).select("cmplid", "maketxt", "modeltxt", "yeartxt"),
                               "cmplid", ("maketxt", "modeltxt", "yeartxt"))
         counted.append(unseen_rows(fresh, counted.read(before=name), "cmplid"), name)
@@ -120,8 +126,7 @@ def stream_alert_gate(spark: SparkSession, landing: str, marks: DataFrame, gate_
     fired in earlier batches (else the marks table), so one write per batch
     carries both the decisions and the new stored state.
     """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        name = segment_name(epoch)
+    def handle(batch: DataFrame, name: str) -> None:
         earlier = gate_log.read(before=name).where("fires")
         last = earlier.orderBy(F.col("run_id").desc()).limit(1).select("payload_hash")
         initial = F.coalesce(last.scalar(), alerts.stored_hash(marks, alert_name))

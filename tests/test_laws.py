@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from recallradar.functions.ranking import with_position
+from recallradar.functions.text import whole_number_or_zero
 from recallradar.operators import alerts, ingest, marts, risk, state
-from recallradar.plans import alerting, loads, state_jobs
-from recallradar.schemas import ALERT_MARKS, ALERT_PAYLOADS, COMPLAINT_STORE, RECALL_STORE
+from recallradar.operators.insights import component_terms
+from recallradar.plans import alerting, analytics, loads, publishing, reports, state_jobs
+from recallradar.schemas import (
+    ALERT_MARKS,
+    ALERT_PAYLOADS,
+    COMPLAINT_STORE,
+    LOOKUP_RESPONSES,
+    RECALL_STORE,
+    STATE_LOG,
+)
 from recallradar.session import run_folder
+from recallradar.sources.responses import is_json_object
 from recallradar.sources.tables import read_table
+from recallradar.streaming.ingest_streams import stream_complaint_ingest
 
 
 def summary_rows(spark, rows):
@@ -147,7 +160,6 @@ def test_state_seed_twice_equals_once(spark, sf001):
 
 
 def test_state_seed_on_empty_log(spark):
-    from recallradar.schemas import STATE_LOG
     empty = spark.createDataFrame([], STATE_LOG)
     seeded = {r["state_key"]: (r["state_value"], r["seeded"]) for r in
               state.state_seed(state.state_latest(empty)).collect()}
@@ -209,7 +221,6 @@ def test_explicit_schema_reads(spark, sf001, table):
 
 
 def test_state_upsert_last_write_wins(spark):
-    from recallradar.schemas import STATE_LOG
     folder = run_folder(spark, "test-upsert")
     log = loads.AppendOnlyTable(spark, STATE_LOG, [], folder)
     state_jobs.state_upsert(log, spark.createDataFrame([("a", "1"), ("b", "x")], "state_key string, state_value string"),
@@ -226,3 +237,70 @@ def test_recipient_list_trims(spark):
     # Made-up addresses for the test.
     row = spark.range(1).select(alerts.recipient_list(F.lit(" a@example.com, b@example.com ,,")).alias("r")).first()
     assert row["r"] == ["a@example.com", "b@example.com"]
+
+
+def _request(request_id: int, odi: int) -> tuple:
+    """A made-up lookup reply with one complaint record."""
+    body = json.dumps({"results": [{"odiNumber": odi, "crash": False}]})
+    return (request_id, 1, dt.datetime(2024, 1, 1), 1, "MAKE", "MODEL", "2020", 200, 1, body)
+
+
+def test_jobs_with_any_segment_names_share_a_store(spark):
+    store = loads.AppendOnlyTable(spark, COMPLAINT_STORE, [], run_folder(spark, "test-shared"))
+    for name, ids in (("run-00000060", [1]), ("load-1", [1, 2]), ("batch-x", [2, 3])):
+        replies = spark.createDataFrame([_request(i, i) for i in ids], LOOKUP_RESPONSES)
+        loads.ingest_complaint_responses(replies, store, name)
+    assert sorted(r.cmplid for r in store.read().collect()) == ["1", "2", "3"]
+    assert [r.cmplid for r in store.read(before="load-1").collect()] == ["1"]
+    assert [name for name, _ in store.committed_segments()] == ["run-00000060", "load-1", "batch-x"]
+
+
+def test_streams_with_own_checkpoints_share_a_store(spark):
+    work = run_folder(spark, "test-streams")
+    store = loads.AppendOnlyTable(spark, COMPLAINT_STORE, [], f"{work}/store")
+    for i in (1, 2):
+        spark.createDataFrame([_request(i, i)], LOOKUP_RESPONSES).write.parquet(f"{work}/landing{i}")
+        for _ in range(2):  # a restart appends nothing
+            stream_complaint_ingest(spark, f"{work}/landing{i}", store, f"{work}/checkpoint{i}")
+    assert sorted(r.cmplid for r in store.read().collect()) == ["1", "2"]
+
+
+def test_the_later_write_wins_whatever_its_segment_is_called(spark):
+    log = loads.AppendOnlyTable(spark, STATE_LOG, [], run_folder(spark, "test-later"))
+    for name, value in (("seed-0001", "earlier"), ("run-00000060", "later")):
+        state_jobs.state_upsert(log, spark.createDataFrame([("k", value)], "state_key string, state_value string"), name)
+    assert [r.state_value for r in state.state_latest(log.read()).collect()] == ["later"]
+
+
+def test_the_newest_published_marts_are_read(spark):
+    warehouse = run_folder(spark, "test-newest")
+    for run, rows in (("run-00000060", 1), ("20240101T000000-x", 2)):
+        publishing.publish_marts({"m": spark.range(rows)}, warehouse, run)
+    assert publishing.read_mart(spark, warehouse, "m").count() == 2
+
+
+def test_which_bodies_are_json_objects(spark):
+    bodies = {'\n{"a": 1}': True, '{"a": 1, "a": 2}': True, '{"a": 1} text': False, '{"a": [1': False, "[1]": False,
+              "<html>": False, None: False, "{}\n": True}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in df.select("body", is_json_object(F.col("body")).alias("ok")).collect()} == bodies
+
+
+def test_numbers_have_no_type_suffix(spark):
+    fields = {"1.0": 1, " 7 ": 7, "1d": 0, "1F": 0, "N/A": 0, "": 0, None: 0, "-2": -2, "2.5": 0}
+    df = spark.createDataFrame([(f,) for f in fields], "f string")
+    assert {r.f: r.n for r in df.select("f", whole_number_or_zero(F.col("f")).alias("n")).collect()} == fields
+
+
+def test_a_comma_before_a_space_belongs_to_the_component(spark):
+    rows = [("1", "M", "X", "2021", "ENGINE, HYDRAULIC,brakes "), ("2", "M", "X", "2021", "BRAKES")]
+    df = spark.createDataFrame(rows, "cmplid string, maketxt string, modeltxt string, yeartxt string, compdesc string")
+    df = df.selectExpr("*", "'N' crash", "'N' fire", "0L injured", "0L deaths")
+    assert [(r.component_term, r.complaints) for r in component_terms(df).collect()] == [("BRAKES", 2), ("ENGINE, HYDRAULIC", 1)]
+
+
+def test_the_recall_model_scores_every_vehicle_of_the_summary(spark, sf001):
+    key = ["maketxt", "modeltxt", "yeartxt"]
+    scored = analytics.recall_likelihood_model(spark, sf001).select(*key)
+    known = reports.vehicle_risk_summary(spark, sf001).select(*key)
+    assert scored.exceptAll(known).count() == 0 and known.exceptAll(scored).count() == 0

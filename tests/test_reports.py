@@ -10,7 +10,7 @@ from tests.oracle import assert_same, duck
 
 # (job, SQL stating the expected rows, compare in order)
 CASES = {
-    "vehicle_risk_summary": (reports.vehicle_risk_summary, risk.VEHICLE_RISK_SUMMARY_SQL, False),
+    "vehicle_risk_summary": (reports.vehicle_risk_summary, "SELECT * FROM vehicle_risk_summary", False),
     "vehicle_risk_scores": (reports.vehicle_risk_scores, risk.VEHICLE_RISK_SCORES_SQL, False),
     "vehicle_risk_scores_bootstrap": (reports.vehicle_risk_scores_bootstrap,
                                       risk.VEHICLE_RISK_SCORES_BOOTSTRAP_SQL, False),
