@@ -95,15 +95,11 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> SentenceModel:
     prior = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
     if not 0 < share < 1:
         return SentenceModel(np.zeros(1, np.uint64), np.zeros(1), prior)
-    found, vocabulary = sentences(texts)
-    doc = np.searchsorted(found.bounds, found.sentence, "right") - 1
-    holder, word = np.divmod(np.unique(doc * len(vocabulary) + found.word), len(vocabulary))
-    related = _relation(np.bincount(word, toxic[holder] == 1, len(vocabulary)), np.bincount(word, minlength=len(vocabulary)),
-                        share) >= RELATED
-    use = related[found.word]
-    found = Sentences(found.sentence[use], (np.cumsum(related) - 1)[found.word[use]], found.bounds, found.starts, found.ends)
+    parts = list(text_parts([pa.RecordBatch.from_arrays([texts, pa.array(toxic)], names=["text", "toxic"])]))
+    vocabulary = _related_words(parts, share)
+    found = _joined([sentences(part.column("text"), vocabulary)[0] for part in parts])
     size = np.diff(found.bounds)
-    model = SentenceModel(vocabulary[related], np.zeros(int(related.sum())), prior - float(np.log(np.mean(size))))
+    model = SentenceModel(vocabulary, np.zeros(len(vocabulary)), prior - float(np.log(np.mean(size))))
     first, second = np.zeros(len(model.weights) + 1), np.zeros(len(model.weights) + 1)
     for step in range(1, STEPS + 1):
         chance = model.chances(found)
@@ -117,6 +113,30 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> SentenceModel:
     return model
 
 
+def _related_words(parts: list[pa.RecordBatch], share: float) -> np.ndarray:
+    """Hashes of the words whose share of toxic documents differs from ``share`` beyond chance, ascending."""
+    words, held, toxic = [], [], []
+    for part in parts:
+        found, vocabulary = sentences(part.column("text"))
+        doc = np.searchsorted(found.bounds, found.sentence, "right") - 1
+        holder, word = np.divmod(np.unique(doc * max(1, len(vocabulary)) + found.word), max(1, len(vocabulary)))
+        words.append(vocabulary)
+        held.append(np.bincount(word, minlength=len(vocabulary)))
+        toxic.append(np.bincount(word, part.column("toxic").to_numpy()[holder] == 1, len(vocabulary)))
+    vocabulary, place = np.unique(np.concatenate(words), return_inverse=True)
+    held, toxic = (np.bincount(place, np.concatenate(counts), len(vocabulary)) for counts in (held, toxic))
+    return vocabulary[_relation(toxic, held, share) >= RELATED]
+
+
+def _joined(parts: list[Sentences]) -> Sentences:
+    """The sentences of all parts, numbered through, without their places in the text."""
+    before = np.cumsum([0, *(part.bounds[-1] for part in parts)])
+    return Sentences(np.concatenate([part.sentence + n for part, n in zip(parts, before, strict=False)]),
+                     np.concatenate([part.word for part in parts]),
+                     np.concatenate([[0], *(part.bounds[1:] + n for part, n in zip(parts, before, strict=False))]),
+                     *np.zeros((2, 0), np.int64))
+
+
 def _relation(toxic: np.ndarray, all_: np.ndarray, share: float) -> np.ndarray:
     """Log-likelihood ratio of a word's own share of toxic documents against the share among all documents."""
     clean = all_ - toxic
