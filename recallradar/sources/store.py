@@ -65,8 +65,10 @@ class AppendOnlyTable:
         commits = self._commits()
         names = [name for _, name, _ in commits]
         paths = [path for _, _, path in commits]
-        return read_parquet(self.spark, self.schema, *self.base,
-                            *(paths[:names.index(before)] if before in names else paths))
+        paths = paths[:names.index(before)] if before in names else paths
+        if lost := [path for path in paths if not fs.exists(self.spark, path)]:
+            raise FileNotFoundError(f"committed segments without their rows: {lost}")
+        return read_parquet(self.spark, self.schema, *self.base, *paths)
 
     def read_segment(self, name: str) -> DataFrame:
         """The rows of one committed segment, with the columns they were written with."""

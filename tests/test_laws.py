@@ -23,6 +23,7 @@ from recallradar.schemas import (
     STATE_LOG,
 )
 from recallradar.session import run_folder
+from recallradar.sources import fs
 from recallradar.sources.responses import is_json_object
 from recallradar.sources.tables import read_table
 from recallradar.streaming.ingest_streams import stream_complaint_ingest
@@ -304,3 +305,10 @@ def test_the_recall_model_scores_every_vehicle_of_the_summary(spark, sf001):
     scored = analytics.recall_likelihood_model(spark, sf001).select(*key)
     known = reports.vehicle_risk_summary(spark, sf001).select(*key)
     assert scored.exceptAll(known).count() == 0 and known.exceptAll(scored).count() == 0
+
+
+def test_a_committed_segment_without_its_rows_is_an_error(spark):
+    folder = run_folder(spark, "test-lost")
+    fs.write_text(spark, f"{folder}/a/_COMMITTED", "attempt-gone 1")
+    with pytest.raises(FileNotFoundError):
+        loads.AppendOnlyTable(spark, STATE_LOG, [], folder).read()
