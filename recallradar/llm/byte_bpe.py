@@ -25,7 +25,7 @@ from recallradar.llm.word_tokens import tokenizer_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII; a text that has any is split as a whole.
-WIDE_SPACE = "[\u0085   -     　]"
+WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 PART_BYTES = 24 << 20
 NO_MERGE = np.iinfo(np.int64).max
 
