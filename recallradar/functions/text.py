@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A field of exactly eight ASCII digits (\z: no trailing newline allowed).
 EIGHT_DIGITS = r"^[0-9]{8}\z"
-# A field of the form MM/dd/yyyy, digits only.
+# A field of the form MM/dd/yyyy or dd/MM/yyyy, digits only.
 SLASHED_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
@@ -19,11 +19,15 @@ def empty_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def whole_number_or_zero(c: Column) -> Column:
-    """Read a text field as a whole number (``1.0`` counts); empty or non-numeric gives 0."""
+def whole_number(c: Column) -> Column:
+    """Read a text field as a whole number (``1.0`` counts); empty or non-numeric gives NULL."""
     num = F.when(c.rlike(NUMBER), c.try_cast("double"))
-    whole = F.when(num == F.floor(num), num.try_cast("long"))
-    return F.coalesce(whole, F.lit(0).cast("long"))
+    return F.when(num == F.floor(num), num.try_cast("long"))
+
+
+def whole_number_or_zero(c: Column) -> Column:
+    """As ``whole_number``, with 0 for NULL."""
+    return F.coalesce(whole_number(c), F.lit(0).cast("long"))
 
 
 def yyyymmdd_date(c: Column) -> Column:
@@ -36,6 +40,11 @@ def slashed_date(c: Column) -> Column:
     return F.when(c.rlike(SLASHED_DATE), F.try_to_date(c, "MM/dd/yyyy"))
 
 
+def day_first_date(c: Column) -> Column:
+    """The date of a ``dd/MM/yyyy`` field; NULL for other layouts and impossible days."""
+    return F.when(c.rlike(SLASHED_DATE), F.try_to_date(c, "dd/MM/yyyy"))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """Unrounded num / den as double; NULL when den is 0 (never raises under ANSI)."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

@@ -10,9 +10,9 @@
   k-minimum-values window does not get Spark's pre-shuffle limit for k above
   ``spark.sql.optimizer.windowGroupLimitThreshold``.) A vehicle without
   campaigns is 0 by construction.
-* Heavy hitters use Spark's one-pass frequent-items sketch (bounded counters
-  per task, merged) to find candidates above the support, then count just
-  those candidates exactly with a broadcast filter.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``) in one
+  pass. With 10,000 items tracked, a count is off by less than a thousandth of
+  the rows.
 * Quantiles use ``percentile_approx`` with accuracy 10,000: the rank error is
   at most n/10,000 and the answer is always a population value.
 """
@@ -44,22 +44,18 @@ def vehicle_risk_summary_approx(complaints: DataFrame, recalls: DataFrame, lg_k:
 
 
 def component_heavy_hitters_approx(complaints: DataFrame, scope: scopes.Scope = scopes.COMPONENTS,
-                                   support: float = 0.01, floor: float = 0.005, k: int = 50) -> DataFrame:
-    """At most ``k`` components holding more than ``support`` of the rows, with their counts."""
-    rows = scope.apply(complaints).select("compdesc")
-    spark = rows.sparkSession
-    # Candidates are searched at the lower floor, so every value above ``support`` is among them;
-    # the sketch keeps at most 1/floor counters, so the candidate list is small by construction.
-    found = rows.freqItems(["compdesc"], floor).first()[0] or []
-    if not found:
-        return spark.createDataFrame([], "compdesc string, est_complaints bigint")
-    cands = spark.createDataFrame([(c,) for c in found], "compdesc string")
-    n = rows.agg(F.count(F.lit(1))).scalar()
-    counted = (rows.join(F.broadcast(cands), rows["compdesc"].eqNullSafe(cands["compdesc"]), "left_semi")
-               .groupBy("compdesc").agg(F.count(F.lit(1)).alias("est_complaints")))
-    return (counted.where(F.col("est_complaints") >= n * floor)
-            .orderBy(F.col("est_complaints").desc(), F.col("compdesc").asc_nulls_last()).limit(k)
-            .select("compdesc", "est_complaints"))
+                                   support: float = 0.01, k: int = 50, tracked: int = 10_000) -> DataFrame:
+    """At most ``k`` components holding more than ``support`` of the rows, with their estimated counts.
+
+    None that holds less than half of ``support`` is returned.
+    """
+    most = int(2 / support)
+    found = scope.apply(complaints).agg(F.count(F.lit(1)).alias("n"),
+                                        F.expr(f"approx_top_k(compdesc, {most}, {tracked})").alias("top"))
+    return (found.select("n", F.inline("top"))
+            .where(F.col("count") >= 0.75 * support * F.col("n"))
+            .select(F.col("item").alias("compdesc"), F.col("count").alias("est_complaints"))
+            .orderBy(F.col("est_complaints").desc(), F.col("compdesc").asc_nulls_last()).limit(k))
 
 
 def complaints_per_vehicle_quantiles_approx(complaints: DataFrame, recalls: DataFrame,

@@ -7,10 +7,7 @@ stores. Two rules make the ingest safe at any size:
   leads with the ordering columns. It aggregates map-side, so an id repeated
   millions of times is reduced in every task before the shuffle; a window
   partitioned by id would send every copy of a hot id to one task.
-* New ids are found by first checking which batch ids the store already
-  holds. When the distinct batch ids fit under a size limit they are
-  broadcast into the store scan (no shuffle of the store); beyond it the
-  batch and the store's id column are joined with a plain shuffle.
+* New ids are found by an anti join with the store's id column alone.
 """
 
 from __future__ import annotations
@@ -20,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallradar.functions.text import empty_to_null, whole_number_or_zero
-from recallradar.schemas import LOADED_API_COLUMNS, LOADED_FILE_COLUMNS, LOADED_RECALL_COLUMNS
-from recallradar.sources.responses import complaint_records, recall_records
+from recallradar.functions.text import empty_to_null, whole_number, whole_number_or_zero
+from recallradar.schemas import COMPLAINT_STORE, LOADED_API_COLUMNS, LOADED_FILE_COLUMNS, LOADED_RECALL_COLUMNS
+from recallradar.sources.responses import CAMPAIGN_FIELD, complaint_records, recall_records
 
 # Order in which API records compete for the same id.
 API_ORDER = ("run_id", "watch_rank", "request_id", "pos")
@@ -58,10 +55,20 @@ def normalize_file_complaints(lines: DataFrame) -> DataFrame:
         empty_to_null(F.col("compdesc")).alias("compdesc"), empty_to_null(F.col("ldate")).alias("ldate"))
 
 
-def normalize_recalls(responses: DataFrame) -> DataFrame:
-    """Recall records on the eight loaded columns with the loader's defaults; the vehicle comes from the record."""
-    camp = F.col("rec.CampaignNumber")
-    r = recall_records(responses).where(camp.isNotNull() & (camp != ""))
+def normalize_full_layout(lines: DataFrame) -> DataFrame:
+    """Lines of full-layout files with an id, on all columns of the complaint store; empty fields become NULL."""
+    numbers = {"injured": whole_number_or_zero, "deaths": whole_number_or_zero, "miles": whole_number}
+    return lines.where("problem is null and cmplid != ''").select(
+        *FILE_ORDER, *[numbers.get(c, empty_to_null)(F.col(c)).alias(c) for c in COMPLAINT_STORE.fieldNames()])
+
+
+def normalize_recalls(responses: DataFrame, campaign_field: str = CAMPAIGN_FIELD) -> DataFrame:
+    """Recall records on the eight loaded columns with the loader's defaults; the vehicle comes from the record.
+
+    ``campaign_field`` is the record's field that holds the campaign number.
+    """
+    camp = F.col(f"rec.{campaign_field}")
+    r = recall_records(responses, campaign_field).where(camp.isNotNull() & (camp != ""))
     return r.select(
         "request_id", "pos", "run_id", "watch_rank", camp.alias("campno"),
         F.coalesce(F.col("rec.Make"), F.lit("UNKNOWN")).alias("maketxt"),
@@ -107,16 +114,26 @@ def new_file_complaints(lines: DataFrame, store: DataFrame) -> DataFrame:
     return unseen_rows(winners, store, "cmplid").select(*LOADED_FILE_COLUMNS)
 
 
-def new_recalls(responses: DataFrame, store: DataFrame) -> DataFrame:
+def new_full_layout_complaints(lines: DataFrame, store: DataFrame) -> DataFrame:
+    """Complaints to append from full-layout files: first line per id, not already stored."""
+    winners = first_per_key(normalize_full_layout(lines), "cmplid", FILE_ORDER)
+    return unseen_rows(winners, store, "cmplid").select(*COMPLAINT_STORE.fieldNames())
+
+
+def new_recalls(responses: DataFrame, store: DataFrame, campaign_field: str = CAMPAIGN_FIELD) -> DataFrame:
     """Campaigns to append: first record per campaign (so one vehicle per campaign), not already stored."""
-    winners = first_per_key(normalize_recalls(responses), "campno", API_ORDER)
+    winners = first_per_key(normalize_recalls(responses, campaign_field), "campno", API_ORDER)
     return unseen_rows(winners, store, "campno").select(*LOADED_RECALL_COLUMNS, "run_id")
 
 
 def bulk_load_rejects(lines: DataFrame, store: DataFrame) -> DataFrame:
-    """Every bulk line the load does not append, with the first reason that applies."""
+    """Every bulk line the load does not append, with the first reason that applies.
+
+    A line whose fields could not be told apart counts with its ``problem`` (see ``sources.bulk.named_fields``).
+    """
+    no_id = F.coalesce("problem", F.lit("missing_id")) if "problem" in lines.columns else F.lit("missing_id")
     missing = lines.where(F.col("cmplid").isNull() | (F.col("cmplid") == "")) \
-        .select("file_name", "line_no", "cmplid", F.lit("missing_id").alias("reason"))
+        .select("file_name", "line_no", "cmplid", no_id.alias("reason"))
     with_id = lines.where(F.col("cmplid").isNotNull() & (F.col("cmplid") != ""))
     first = first_per_key(with_id.select("cmplid", "file_name", "line_no"), "cmplid", FILE_ORDER) \
         .select("cmplid", F.col("file_name").alias("_ff"), F.col("line_no").alias("_fl"))
@@ -223,3 +240,18 @@ SELECT campno, CAST(COUNT(DISTINCT (maketxt, modeltxt, yeartxt)) AS BIGINT) AS v
        campno IN (SELECT campno FROM rcl_store) AS in_store
 FROM n GROUP BY campno HAVING COUNT(DISTINCT (maketxt, modeltxt, yeartxt)) >= 2
 """
+
+_FULL_LAYOUT_TEXT = ", ".join(
+    f"COALESCE(TRY_CAST(TRY_CAST({c} AS DOUBLE) AS BIGINT), 0) AS {c}" if c in ("injured", "deaths")
+    else f"TRY_CAST(TRY_CAST({c} AS DOUBLE) AS BIGINT) AS {c}" if c == "miles" else c for c in COMPLAINT_STORE.fieldNames())
+_FULL_LAYOUT_FIELDS = ", ".join(
+    f"NULLIF(f[NULLIF(list_position(h, '{c.upper()}'), 0)], '') AS {c}" for c in COMPLAINT_STORE.fieldNames())
+_FULL_LAYOUT_NEEDED = ", ".join(f"'{c.upper()}'" for c in LOADED_FILE_COLUMNS)
+COMPLAINT_FILE_IMPORT_SQL = f"""
+WITH h AS (SELECT file_name, string_split(line, '|') AS h FROM cmpl_file_lines WHERE line_no = 1),
+l AS (SELECT file_name, line_no, string_split(line, '|') AS f, h FROM cmpl_file_lines JOIN h USING (file_name)
+      WHERE line_no > 1 AND list_has_all(h, [{_FULL_LAYOUT_NEEDED}])),
+c AS (SELECT DISTINCT ON (cmplid) * FROM (SELECT file_name, line_no, {_FULL_LAYOUT_FIELDS} FROM l WHERE len(f) <= len(h)) t
+      WHERE cmplid IS NOT NULL ORDER BY cmplid, file_name, line_no)
+SELECT {_FULL_LAYOUT_TEXT} FROM c WHERE cmplid NOT IN (SELECT cmplid FROM cmpl_store)
+"""

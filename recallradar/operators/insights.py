@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallradar.functions import scopes
-from recallradar.functions.text import slashed_date, yyyymmdd_date
+from recallradar.functions.text import day_first_date, slashed_date, yyyymmdd_date
 from recallradar.schemas import VEHICLE_KEY
 
 KEY = list(VEHICLE_KEY)
-# A recall report date as stored: dd/MM/yyyy.
-DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def component_terms(complaints: DataFrame, scope: scopes.Scope = scopes.COMPONENTS) -> DataFrame:
@@ -41,7 +39,7 @@ def recall_response_lag(complaints: DataFrame, recalls: DataFrame, scope: scopes
     first_complaint = (scope.apply(complaints).select(*KEY, filed.alias("_d")).where(F.col("_d").isNotNull())
                        .groupBy(*KEY).agg(F.min("_d").alias("first_complaint_filed"),
                                           F.count(F.lit(1)).alias("dated_complaints")))
-    reported = F.when(F.col("rcdate").rlike(DAY_FIRST_DATE), F.try_to_date(F.col("rcdate"), "dd/MM/yyyy"))
+    reported = day_first_date(F.col("rcdate"))
     first_recall = (recalls.select(*KEY, "campno", reported.alias("_d")).where(F.col("_d").isNotNull())
                     .groupBy(*KEY).agg(F.min("_d").alias("first_recall_report"),
                                        F.countDistinct("campno").alias("campaigns")))

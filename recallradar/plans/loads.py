@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from recallradar.operators import ingest
 from recallradar.schemas import COMPLAINT_STORE, RECALL_STORE, STATE_LOG
 from recallradar.session import run_folder
+from recallradar.sources import bulk
 from recallradar.sources import responses as resp
 from recallradar.sources.store import AppendOnlyTable
 from recallradar.sources.tables import read_table, table_path
@@ -103,10 +104,11 @@ def ingest_complaint_responses(responses: DataFrame, store: AppendOnlyTable, seg
 
 
 def ingest_recall_responses(responses: DataFrame, store: AppendOnlyTable, state: AppendOnlyTable | None,
-                            segment: str, run_ts: dt.datetime) -> DataFrame:
+                            segment: str, run_ts: dt.datetime,
+                            campaign_field: str = resp.CAMPAIGN_FIELD) -> DataFrame:
     """Append the new campaigns as one segment; only if any were new, record the fetch time and the
     stored campaign count in the state log (after the data write)."""
-    appended = store.append(ingest.new_recalls(responses, store.read(before=segment)), segment)
+    appended = store.append(ingest.new_recalls(responses, store.read(before=segment), campaign_field), segment)
     if state is not None and not state.is_committed(segment) and appended.limit(1).count() > 0:
         spark = responses.sparkSession
         stored = store.read().count()
@@ -128,6 +130,20 @@ def load_bulk_lines(lines: DataFrame, store: AppendOnlyTable, segment: str,
     return store.append(ingest.new_file_complaints(lines, known), segment)
 
 
+def import_complaint_files(lines: DataFrame, store: AppendOnlyTable, segment: str,
+                           quarantine: AppendOnlyTable | None = None) -> DataFrame:
+    """Append the new complaints of full-layout files, given as raw lines, with all columns of the store.
+
+    Lines that are not appended are set aside in ``quarantine`` with the reason. A rerun appends nothing.
+    """
+    fields = bulk.named_fields(lines, lines.where("line_no = 1").select("file_name", "line").distinct(),
+                               COMPLAINT_STORE.fieldNames())
+    known = store.read(before=segment)
+    if quarantine is not None:
+        quarantine.append(ingest.bulk_load_rejects(fields, known), segment)
+    return store.append(ingest.new_full_layout_complaints(fields, known), segment)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -158,3 +174,11 @@ def bulk_load_rejects(spark: SparkSession, root: str) -> DataFrame:
     quarantine = AppendOnlyTable(spark, None, [], work + "/bulk_rejects")
     rejects = ingest.bulk_load_rejects(read_table(spark, root, "cmpl_bulk_rows"), read_table(spark, root, "cmpl_store"))
     return quarantine.append(rejects, "load-0001")
+
+
+def complaint_file_import(spark: SparkSession, root: str) -> DataFrame:
+    """Import the landed full-layout complaint files and return the complaints appended."""
+    work = run_folder(spark, "complaint_file_import")
+    store = complaint_store(spark, root, work + "/cmpl_store")
+    quarantine = AppendOnlyTable(spark, None, [], work + "/file_rejects")
+    return import_complaint_files(read_table(spark, root, "cmpl_file_lines"), store, "load-0001", quarantine)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recallradar.functions import scopes
-from recallradar.operators import marts, quality, risk
+from recallradar.operators import backtest, marts, quality, risk
 from recallradar.sources.tables import read_table
 
 
@@ -131,3 +131,11 @@ def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def complaint_filing_dates(spark: SparkSession, root: str) -> DataFrame:
     return quality.complaint_filing_dates(complaints(spark, root))
+
+
+def complaint_store_merge(spark: SparkSession, root: str) -> DataFrame:
+    return quality.merged_complaints(complaints(spark, root))
+
+
+def risk_score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.risk_score_backtest(complaints(spark, root), recalls(spark, root))

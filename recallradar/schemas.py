@@ -46,6 +46,8 @@ BULK_FIELDS = (
 
 BULK_ROWS = _struct(("file_name", S), ("line_no", L), *[(f, S) for f in BULK_FIELDS])
 
+FILE_LINES = _struct(("file_name", S), ("line_no", L), ("line", S))
+
 LOOKUP_RESPONSES = _struct(
     ("request_id", L), ("run_id", L), ("requested_at", TS), ("watch_rank", I),
     ("maketxt", S), ("modeltxt", S), ("yeartxt", S), ("http_status", I),
@@ -81,18 +83,23 @@ COMPLAINT_RECORD = _struct(
 )
 COMPLAINT_BODY = _struct(("count", L), ("message", S), ("results", ArrayType(COMPLAINT_RECORD)))
 
-RECALL_RECORD = _struct(
-    ("Manufacturer", S), ("CampaignNumber", S), ("parkIt", B), ("parkOutSide", B),
-    ("overTheAirUpdate", B), ("ReportReceivedDate", S), ("Component", S), ("Summary", S),
-    ("Consequence", S), ("Remedy", S), ("ModelYear", S), ("Make", S), ("Model", S),
-    ("PotentialUnitsAffected", L),
-)
-RECALL_BODY = _struct(("Count", L), ("Message", S), ("results", ArrayType(RECALL_RECORD)))
+
+def recall_body(campaign_field: str) -> StructType:
+    """A recall lookup's body; services differ in the name of the field that holds the campaign number."""
+    record = _struct(
+        ("Manufacturer", S), (campaign_field, S), ("parkIt", B), ("parkOutSide", B),
+        ("overTheAirUpdate", B), ("ReportReceivedDate", S), ("Component", S), ("Summary", S),
+        ("Consequence", S), ("Remedy", S), ("ModelYear", S), ("Make", S), ("Model", S),
+        ("PotentialUnitsAffected", L),
+    )
+    return _struct(("Count", L), ("Message", S), ("results", ArrayType(record)))
+
 
 TABLE_SCHEMAS = {
     "cmpl_store": COMPLAINT_STORE,
     "rcl_store": RECALL_STORE,
     "cmpl_bulk_rows": BULK_ROWS,
+    "cmpl_file_lines": FILE_LINES,
     "cmpl_api_responses": LOOKUP_RESPONSES,
     "rcl_api_responses": LOOKUP_RESPONSES,
     "etl_state_log": STATE_LOG,

@@ -1,39 +1,36 @@
-"""Landed bulk complaint files: pipe-delimited, Latin-1, with a header line.
-
-Fields are read as text with an explicit schema (the header is checked
-against it by name) and quoting is off, since a narrative may start with a
-quote that would otherwise swallow the following separators. Values never
-hold the separator or a line break, so files are split across tasks like any
-text file. A line's place in its file, which decides which line wins for a
-repeated id, is rebuilt from the split's byte offset (``_metadata``) and the
-row's place within its task.
+"""Bulk complaint files: pipe-delimited, Latin-1, with a header line.
+
+Files differ in the order and number of their columns, so a column is found by its name in each file's own
+header. Quotes are ordinary characters, since a narrative may start with one that would otherwise swallow
+the following separators. Values never hold the separator or a line break, so files are split across tasks
+like any text file. A line's place in its file, which decides which line wins for a repeated id, is rebuilt
+from the split's byte offset (``_metadata``) and the row's place within its task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from recallradar.schemas import BULK_FIELDS
 
-FILE_SCHEMA = StructType([StructField(f, StringType(), True) for f in BULK_FIELDS])
+from recallradar.schemas import BULK_FIELDS, LOADED_FILE_COLUMNS
 
-FILE_OPTIONS = {
-    "sep": "|",
-    "header": "true",
+LINE_SCHEMA = "line string"
+# The separator is a character that no line holds, so a row is a whole line.
+LINE_OPTIONS = {
+    "sep": "\x01",
+    "header": "false",
     "encoding": "ISO-8859-1",
     "quote": "",
-    "enforceSchema": "false",
     "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+SEPARATOR = r"\|"
 
-
-# Rows of one task are numbered below 2**24: a task reads at most one split
-# (128 MB by default) and a line has at least 15 bytes (14 separators).
-_ROW_BITS = 24
+# Rows of one task are numbered below 2**28: a task reads at most one split of 128 MB by default.
+_ROW_BITS = 28
 
 
 def file_columns(raw: DataFrame) -> DataFrame:
@@ -52,6 +49,42 @@ def with_line_positions(lines: DataFrame) -> DataFrame:
     return (lines.withColumn("line_no", F.shiftleft("_block", _ROW_BITS) + row_in_task).drop("_block"))
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` of the first line of each file, for lines placed by ``with_line_positions``."""
+    return (lines.where(F.col("line_no") < 1 << _ROW_BITS).groupBy("file_name")
+            .agg(F.min_by("line", "line_no").alias("line")))
+
+
+def named_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str] = BULK_FIELDS,
+                 required: Sequence[str] = LOADED_FILE_COLUMNS) -> DataFrame:
+    """``file_name``, ``line_no``, the text of ``columns`` and ``problem`` for every line but the headers.
+
+    A column is the first whose header is its name in upper case; one that a file lacks is NULL, as are
+    fields missing at the end of a line. A line has a ``problem``, and no fields, when its file lacks a
+    ``required`` column (``unusable_file``) or when it has more fields than the header (``too_many_fields``).
+    """
+    names = F.split("line", SEPARATOR, -1)
+    places = headers.select(
+        "file_name", F.col("line").alias("header"), F.size(names).alias("width"),
+        F.struct(*[(F.array_position(names, c.upper()) - 1).cast("int").alias(c) for c in columns]).alias("at"))
+    usable = F.col("header").isNotNull()
+    for c in required:
+        usable = usable & (F.col(f"at.{c}") >= 0)
+    problem = (F.when(~F.coalesce(usable, F.lit(False)), "unusable_file")
+               .when(F.size("fields") > F.col("width"), "too_many_fields"))
+    return (lines.join(places, "file_name", "left").where(~F.col("line").eqNullSafe(F.col("header")))
+            .withColumn("fields", F.split("line", SEPARATOR, -1)).withColumn("problem", problem)
+            .select("file_name", "line_no",
+                    *[F.when(F.col("problem").isNull(), F.get("fields", F.col(f"at.{c}"))).alias(c) for c in columns],
+                    "problem"))
+
+
+def complaint_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of landed files as text: file_name, line_no and line, headers included."""
+    return with_line_positions(file_columns(spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(path)))
+
+
 def read_complaint_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed bulk files into lines: file_name, line_no and the text fields."""
-    return with_line_positions(file_columns(spark.read.schema(FILE_SCHEMA).options(**FILE_OPTIONS).csv(path)))
+    """Read landed bulk files by their header names (see ``named_fields``)."""
+    lines = complaint_file_lines(spark, path)
+    return named_fields(lines, header_lines(lines))

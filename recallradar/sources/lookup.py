@@ -4,7 +4,7 @@ The calls run on executors through ``mapInPandas``: the key list is spread
 over ``partitions`` tasks, which bounds how many requests run at once. The
 caller supplies the transport (a function of one key row returning
 ``(status, body)``), so the job itself holds no network client. A failed
-attempt (an exception, no status or a 5xx status) is retried after a pause;
+attempt (an exception, any status but 200, or a body that is not a JSON object) is retried after a pause;
 every vehicle gets one output row with its final status and attempt count,
 so a failure is never mistaken for an empty answer.
 
@@ -15,6 +15,7 @@ it from there instead of recomputing it.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import sys
 import time
 import urllib.error
@@ -37,8 +38,12 @@ FETCH_RESULT = StructType([
 ])
 
 
-def _retryable(status) -> bool:
-    return status is None or status >= 500
+def succeeded(status, body) -> bool:
+    """Whether a reply is HTTP 200 with a complete JSON object."""
+    try:
+        return status == 200 and isinstance(json.loads(body or ""), dict)
+    except ValueError:
+        return False
 
 
 def fetch_one(row, transport: Transport, attempts: int, pause: float, sleep=time.sleep) -> tuple:
@@ -49,7 +54,7 @@ def fetch_one(row, transport: Transport, attempts: int, pause: float, sleep=time
             status, body = transport(row)
         except Exception:
             status, body = None, None
-        if not _retryable(status):
+        if succeeded(status, body):
             break
         if used < attempts:
             sleep(pause)

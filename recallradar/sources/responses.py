@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recallradar.schemas import COMPLAINT_BODY, RECALL_BODY
+from recallradar.schemas import COMPLAINT_BODY, recall_body
+
+CAMPAIGN_FIELD = "CampaignNumber"
 
 REQUEST_COLUMNS = ("request_id", "run_id", "requested_at", "watch_rank", "maketxt", "modeltxt", "yeartxt",
                    "http_status", "attempts")
@@ -33,10 +35,11 @@ def usable_body(responses: DataFrame) -> Column:
 
 def _records(responses: DataFrame, body_schema: StructType) -> DataFrame:
     """Request columns, ``pos`` (1-based) and ``rec`` for each element of each usable body's results."""
-    parsed = (distinct_requests(responses).where(usable_body(responses))
+    parsed = (responses.where(usable_body(responses))
               .select(*REQUEST_COLUMNS, F.from_json("body", body_schema).alias("_b")))
+    # copies of a request repeat its records, so they are dropped by place, after the bodies are gone
     return parsed.select(*REQUEST_COLUMNS, F.posexplode("_b.results").alias("_pos", "rec")) \
-        .withColumn("pos", (F.col("_pos") + 1).cast("int")).drop("_pos")
+        .withColumn("pos", (F.col("_pos") + 1).cast("int")).drop("_pos").dropDuplicates(["request_id", "pos"])
 
 
 def complaint_records(responses: DataFrame) -> DataFrame:
@@ -44,9 +47,9 @@ def complaint_records(responses: DataFrame) -> DataFrame:
     return _records(responses, COMPLAINT_BODY)
 
 
-def recall_records(responses: DataFrame) -> DataFrame:
+def recall_records(responses: DataFrame, campaign_field: str = CAMPAIGN_FIELD) -> DataFrame:
     """Every recall record returned, fields as sent (NULL when absent), with its request columns."""
-    return _records(responses, RECALL_BODY)
+    return _records(responses, recall_body(campaign_field))
 
 
 def complaint_response_records(responses: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from recallradar.operators import alerts
 from recallradar.operators.ingest import first_per_key, unseen_rows
 from recallradar.plans import loads
 from recallradar.schemas import ALERT_PAYLOADS, COMPLAINT_STORE, LOOKUP_RESPONSES
+from recallradar.session import run_folder
 from recallradar.sources import bulk, fs
 from recallradar.sources.store import AppendOnlyTable
 
@@ -81,8 +82,9 @@ def stream_bulk_load(spark: SparkSession, landing: str, store: AppendOnlyTable,
                      checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Load bulk complaint files as they land (in file-name order); return every row appended so far."""
     def handle(batch: DataFrame, name: str) -> None:
-        loads.load_bulk_lines(bulk.with_line_positions(batch), store, name, quarantine)
-    stream = (spark.readStream.schema(bulk.FILE_SCHEMA).options(**bulk.FILE_OPTIONS)
+        lines = bulk.with_line_positions(batch)
+        loads.load_bulk_lines(bulk.named_fields(lines, bulk.header_lines(lines)), store, name, quarantine)
+    stream = (spark.readStream.schema(bulk.LINE_SCHEMA).options(**bulk.LINE_OPTIONS)
               .option("maxFilesPerTrigger", files_per_batch).csv(landing))
     stream = bulk.file_columns(stream)
     _run(stream, handle, checkpoint)
@@ -117,6 +119,14 @@ def stream_vehicle_counts(spark: SparkSession, landing: str, counted: AppendOnly
             .agg(F.count(F.lit(1)).alias("total_complaints")))
 
 
+def vehicle_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Count the complaints per vehicle of the store under ``root``, read as a stream of its files."""
+    work = run_folder(spark, "vehicle_counts_stream")
+    # a stream takes a pattern where the path may be one file or a folder of files
+    return stream_vehicle_counts(spark, f"{root}/{{cmpl_store.parquet}}", counted_ids_table(spark, f"{work}/counted_ids"),
+                                 f"{work}/checkpoint")
+
+
 def stream_alert_gate(spark: SparkSession, landing: str, marks: DataFrame, gate_log: AppendOnlyTable,
                       checkpoint: str, files_per_batch: int = 1,
                       alert_name: str = alerts.ALERT_NAME) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import duckdb
 import pandas as pd
 
-TABLES = ("cmpl_store", "rcl_store", "cmpl_bulk_rows", "cmpl_api_responses", "rcl_api_responses",
+TABLES = ("cmpl_store", "rcl_store", "cmpl_bulk_rows", "cmpl_file_lines", "cmpl_api_responses", "rcl_api_responses",
           "etl_state_log", "alert_payloads", "alert_marks")
 
 

@@ -134,7 +134,8 @@ def test_fetch_retries_then_succeeds():
         return 200, '{"results": []}'
     assert lookup.fetch_one("key", flaky, attempts=3, pause=0, sleep=lambda s: None) == (200, 3, '{"results": []}')
     assert lookup.fetch_one("key", lambda row: (503, None), attempts=3, pause=0, sleep=lambda s: None) == (503, 3, None)
-    assert lookup.fetch_one("key", lambda row: (404, None), attempts=3, pause=0, sleep=lambda s: None) == (404, 1, None)
+    assert lookup.fetch_one("key", lambda row: (429, None), attempts=3, pause=0, sleep=lambda s: None) == (429, 3, None)
+    assert lookup.fetch_one("key", lambda row: (200, '{"cut'), attempts=2, pause=0, sleep=lambda s: None) == (200, 2, '{"cut')
 
 
 def test_fetch_runs_on_executors(spark):

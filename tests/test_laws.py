@@ -101,8 +101,6 @@ def test_alert_evaluation_fires_once(spark, sf001):
     outbox = alerting.outbox_table(spark, run_folder(spark, "test-alert") + "/outbox")
     marks = spark.createDataFrame([], ALERT_MARKS)
     payload = alerting.alert_payload(spark, sf001).cache()
-    import datetime as dt
-    now = dt.datetime(2025, 1, 6, 3, 30)
     first = alerting.evaluate_alert(payload, marks, outbox, "run-0001", now).first()
     again = alerting.evaluate_alert(payload, marks, outbox, "run-0001", now).first()
     later = alerting.evaluate_alert(payload, marks, outbox, "run-0002", now).first()
@@ -312,3 +310,21 @@ def test_a_committed_segment_without_its_rows_is_an_error(spark):
     fs.write_text(spark, f"{folder}/a/_COMMITTED", "attempt-gone 1")
     with pytest.raises(FileNotFoundError):
         loads.AppendOnlyTable(spark, STATE_LOG, [], folder).read()
+
+
+def test_the_recall_model_learns_only_from_complaints_before_the_cutoff(spark):
+    from recallradar.operators import likelihood
+    c = spark.createDataFrame([("1", "M", "X", "2021", "20220101"), ("2", "M", "X", "2021", "20230601"), ("3", "M", "Y", "2021", "20220301")],
+                              "cmplid string, maketxt string, modeltxt string, yeartxt string, ldate string")
+    c = c.selectExpr("*", "'N' crash", "'N' fire", "0L injured", "0L deaths", "'ENGINE' compdesc")
+    r = spark.createDataFrame([("A", "M", "X", "2021", "01/02/2023"), ("B", "M", "Y", "2021", "01/02/2022")],
+                              "campno string, maketxt string, modeltxt string, yeartxt string, rcdate string")
+    past = likelihood.past_examples(likelihood.dated_complaints(c), r, dt.date(2023, 1, 1))
+    assert sorted((p.modeltxt, p.complaints, p.label) for p in past.collect()) == [("X", 1, 1.0), ("Y", 1, 0.0)]
+
+
+def test_the_campaign_number_may_stand_in_another_field(spark):
+    row = (1, 1, None, 1, "M", "X", "2021", 200, 1, '{"results": [{"OtherNumber": "21V001", "Make": "M"}]}')
+    df = spark.createDataFrame([row], LOOKUP_RESPONSES)
+    assert [r.campno for r in ingest.normalize_recalls(df, "OtherNumber").collect()] == ["21V001"]
+    assert ingest.normalize_recalls(df).count() == 0

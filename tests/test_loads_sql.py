@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from recallradar.operators import alerts, ingest, quality, state
-from recallradar.plans import alerting, loads, publishing, state_jobs
+from recallradar.operators import alerts, backtest, ingest, quality, state
+from recallradar.plans import alerting, loads, publishing, reports, state_jobs
 from recallradar.sources import responses
 from tests.oracle import assert_same, duck
 
@@ -21,6 +21,9 @@ CASES = {
     "bulk_complaint_load": (loads.bulk_complaint_load, ingest.BULK_COMPLAINT_LOAD_SQL, False),
     "bulk_load_rejects": (loads.bulk_load_rejects, ingest.BULK_LOAD_REJECTS_SQL, False),
     "new_recalls_json_export": (publishing.new_recalls_json_export, ingest.RECALL_API_INGEST_SQL, False),
+    "complaint_file_import": (loads.complaint_file_import, ingest.COMPLAINT_FILE_IMPORT_SQL, False),
+    "complaint_store_merge": (reports.complaint_store_merge, quality.MERGED_COMPLAINTS_SQL, False),
+    "risk_score_backtest": (reports.risk_score_backtest, backtest.RISK_SCORE_BACKTEST_SQL, False),
     "state_latest": (state_jobs.state_latest, state.STATE_LATEST_SQL, False),
     "state_seed": (state_jobs.state_seed, state.STATE_SEED_SQL, False),
     "etl_status": (state_jobs.etl_status, state.ETL_STATUS_SQL, True),

@@ -65,11 +65,12 @@ def test_alert_stream_gates_across_batches(spark):
 
 def test_bulk_file_read_keeps_line_order(spark):
     """A landed file split across many tasks still ranks lines in file order."""
+    from recallradar.schemas import BULK_FIELDS
     from recallradar.sources import bulk
     folder = run_folder(spark, "test-bulk-read")
     local = _local(folder)
     os.makedirs(local, exist_ok=True)
-    fields = [f.upper() for f in bulk.FILE_SCHEMA.fieldNames()]
+    fields = [f.upper() for f in BULK_FIELDS]
     with open(os.path.join(local, "flat_a.txt"), "w", encoding="latin-1") as out:
         out.write("|".join(fields) + "\n")
         for i in range(20000):
@@ -80,10 +81,44 @@ def test_bulk_file_read_keeps_line_order(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
         lines = bulk.read_complaint_file(spark, folder)
-        assert lines.rdd.getNumPartitions() > 4
+        assert bulk.complaint_file_lines(spark, folder).rdd.getNumPartitions() > 4
         ordered = [r["cdescr"] for r in lines.orderBy("line_no").collect()]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(ordered) == 20000
     assert [int(t.rsplit(" ", 1)[1]) for t in ordered] == list(range(20000))
     assert ordered[0] == '"café smoke 0'
+
+
+def test_the_vehicle_count_stream_goes_on_where_it_stopped(spark):
+    work = run_folder(spark, "test-count-restart")
+    counted = streams.counted_ids_table(spark, f"{work}/counted")
+
+    def land_and_count(*ids):
+        rows = [(i, "ACME", "X", "2021") for i in ids]
+        df = spark.createDataFrame(rows, "cmplid string, maketxt string, modeltxt string, yeartxt string")
+        df.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        return [r.total_complaints for r in streams.stream_vehicle_counts(spark, f"{work}/landing", counted, f"{work}/ckpt").collect()]
+
+    assert land_and_count("1", "2") == [2]
+    assert land_and_count("2", "3") == [3]
+
+
+def test_bulk_columns_go_by_their_names_and_a_restart_appends_nothing_twice(spark):
+    from recallradar.plans import loads
+    from recallradar.sources.store import AppendOnlyTable
+    names = ["CMPLID", "MAKETXT", "MODELTXT", "YEARTXT", "CRASH", "FIRE", "INJURED", "DEATHS", "COMPDESC", "LDATE"]
+    values = ["1", "ACME", "X", "2021", "N", "Y", "2", "", "ENGINE", "20230101"]  # a made-up complaint
+    files = {"a.txt": [names, values], "b.txt": [[*names[::-1], "EXTRA"], [*["7"] + values[1:]][::-1] + ["?"], ["9"] * 12],
+             "c.txt": [names[:-1], ["8", *values[1:-1]]]}
+    work = run_folder(spark, "test-bulk-names")
+    store = AppendOnlyTable(spark, loads.COMPLAINT_STORE, [], f"{work}/store")
+    rejects = AppendOnlyTable(spark, None, [], f"{work}/rejects")
+    os.makedirs(_local(f"{work}/landing"), exist_ok=True)
+    for name, lines in files.items():
+        with open(os.path.join(_local(f"{work}/landing"), name), "w", encoding="latin-1") as out:
+            out.write("".join("|".join(line) + "\n" for line in lines))
+        got = streams.stream_bulk_load(spark, f"{work}/landing", store, rejects, f"{work}/ckpt").collect()
+    assert sorted((r.cmplid, r.maketxt, r.fire, r.injured, r.deaths, r.ldate) for r in got) == [
+        ("1", "ACME", "Y", 2, 0, "20230101"), ("7", "ACME", "Y", 2, 0, "20230101")]
+    assert sorted(r.reason for r in streams.appended_rows(rejects).collect()) == ["too_many_fields", "unusable_file"]
