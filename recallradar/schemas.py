@@ -54,6 +54,11 @@ LOOKUP_RESPONSES = _struct(
     ("attempts", I), ("body", S),
 )
 
+LOOKUP_TRIES = _struct(
+    ("run_id", L), ("maketxt", S), ("modeltxt", S), ("yeartxt", S), ("try_no", I),
+    ("replied_at", TS), ("http_status", I), ("body", S),
+)
+
 STATE_LOG = _struct(("seq", L), ("state_key", S), ("state_value", S), ("updated_at", TS))
 
 ALERT_PAYLOADS = _struct(
@@ -102,6 +107,7 @@ TABLE_SCHEMAS = {
     "cmpl_file_lines": FILE_LINES,
     "cmpl_api_responses": LOOKUP_RESPONSES,
     "rcl_api_responses": LOOKUP_RESPONSES,
+    "rcl_lookup_tries": LOOKUP_TRIES,
     "etl_state_log": STATE_LOG,
     "alert_payloads": ALERT_PAYLOADS,
     "alert_marks": ALERT_MARKS,
