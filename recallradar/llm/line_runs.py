@@ -6,6 +6,8 @@ pair to sort. Suffixes of one rank form an interval of the suffix array whose lo
 at least the lines compared. A line goes exactly when an interval that deep covers it from an earlier
 place, so doubling ends at ``min_lines``; neighbouring hits then join to the maximal repeated runs.
 
+A single line is enough where it is long or all that its document holds: the ranks by first line show these.
+
 Suffixes that are alone in their rank cannot lie in a repeated run and drop out before the next round.
 """
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from recallradar.llm.rows import carried, restored
 
 MIN_LINES = 2
+#: A line of this many words goes as a later copy on its own; shorter ones recur by chance or as headings.
+LONG_LINE_WORDS = 50
 #: A line ends at a line break that is not followed by another, so blank lines stay with the line before them.
 LINE_BREAK = "\n(?=[^\n])"
 
@@ -24,13 +28,19 @@ LINE_BREAK = "\n(?=[^\n])"
 def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Per document ``key`` and ``copy`` (a hash of its text): ``runs``, the maximal runs of lines that an
     earlier place holds too, as structs of first line and end. Earlier means a smaller key, or the same
-    document further up.
+    document further up. A run has ``min_lines`` lines or more, or is one line that counts alone: one of
+    ``LONG_LINE_WORDS`` words or more, or the only line of its document.
     """
     place = ["key", "copy", "line"]
-    suffixes = _ranked(
-        docs.where("key is not null").select("key", F.xxhash64("text").alias("copy"),
-                                             F.posexplode(F.split("text", LINE_BREAK)).alias("line", "words"))
-        .select(*place, F.xxhash64(F.btrim("words", F.lit(" \t\r\n"))).alias("rank"), F.lit(0).alias("next")).distinct())
+    words = F.btrim("words", F.lit(" \t\r\n"))
+    long = words.rlike(rf"^(?:\S++\s++){{{LONG_LINE_WORDS - 1}}}\S")
+    lines = _ranked(
+        docs.where("key is not null")
+        .select("key", F.xxhash64("text").alias("copy"), F.split("text", LINE_BREAK).alias("lines"))
+        .select("key", "copy", (F.size("lines") == 1).alias("only"), F.posexplode("lines").alias("line", "words"))
+        .select(*place, (F.col("only") | long).alias("alone"), F.xxhash64(words).alias("rank"), F.lit(0).alias("next"))
+        .distinct().checkpoint())  # so that the texts are split once
+    suffixes = lines.drop("alone")
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
@@ -38,16 +48,24 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
         suffixes = _ranked(suffixes.join(further, place))
         depth += step
 
-    here = F.struct(*place)
-    first = suffixes.groupBy("rank").agg(F.min(here).alias("first"))
-    later = suffixes.join(first, "rank").where(here > F.col("first")).select(*place)
+    later = (_later_copies(suffixes).select(*place, (F.col("line") + min_lines).alias("end"))
+             .unionByName(_later_copies(lines).where("alone").select(*place, (F.col("line") + 1).alias("end")))
+             .groupBy(*place).agg(F.max("end").alias("end")))
     document = Window.partitionBy("key", "copy").orderBy("line")
-    opens = F.coalesce(F.col("line") > F.lag("line").over(document) + min_lines, F.lit(True)).cast("int")
+    covered = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("line") > covered, F.lit(True)).cast("int")
     return (later.withColumn("opens", opens).withColumn("run", F.sum("opens").over(document))
-            .groupBy("key", "copy", "run").agg(F.min("line").alias("first"), (F.max("line") + min_lines).alias("end"))
+            .groupBy("key", "copy", "run").agg(F.min("line").alias("first"), F.max("end").alias("end"))
             .groupBy("key", "copy").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("runs")))
 
 
+def _later_copies(suffixes: DataFrame) -> DataFrame:
+    """The suffixes of which an earlier one has the same rank."""
+    here = F.struct("key", "copy", "line")
+    first = suffixes.groupBy("rank").agg(F.min(here).alias("first"))
+    return suffixes.join(first, "rank").where(here > F.col("first"))
+
+
 def _ranked(suffixes: DataFrame) -> DataFrame:
     """Replace (rank, next) by the place of that pair in the sorted order of all pairs that occur repeatedly."""
     pairs = suffixes.groupBy("rank", "next").count().where("count > 1").drop("count")
@@ -60,6 +78,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, key: str
                           text: str = "text") -> DataFrame:
     """``docs`` without the later copies of every run of at least ``min_lines`` lines that occurs repeatedly.
 
+    Later copies of a single line go too if it has ``LONG_LINE_WORDS`` words or more, or if it is the whole text
+    of its document; other single lines stay.
+
     Lines compare without the white space around them. Adds ``n_lines`` and ``n_removed_lines`` (int) and
     ``removed_lines``, the runs (first line, end). A null text has no lines; an empty one has one. A text
     that consists of earlier runs only becomes empty. Rows that repeat key and text are one document, and

@@ -40,6 +40,15 @@ def test_odd_texts_of_lines(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_single_lines_go_when_long_or_the_whole_text(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(49))
+    texts = [f"a\n{long}\nb\n{short}\nc", f"d\n {long}\ne\n{short}\nf", "only line", "only line", short, f"g\nonly line\n{long}"]
+    out = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: (r.text, r.n_removed_lines, [tuple(x) for x in r.removed_lines or []]) for r in out.collect()}
+    assert got == {0: (texts[0], 0, []), 1: (f"d\ne\n{short}\nf", 1, [(1, 2)]), 2: ("only line", 0, []),
+                   3: ("", 1, [(0, 1)]), 4: ("", 1, [(0, 1)]), 5: ("g\nonly line", 1, [(2, 3)])}
+
+
 @pytest.mark.parametrize("min_bytes", [0, 4])
 def test_archives_read_back_as_written(spark, tmp_path, min_bytes):
     html = ["<p>same</p>", "", None, "abc", "WARC/1.0\r\n\r\nWARC-Type: x\r\n\r\n", "é\x00日\n", "x" * 300_000]
