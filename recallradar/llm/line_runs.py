@@ -4,7 +4,7 @@ Lines become line IDs, and every line starts a suffix of its document. Suffixes
 line, then by their first two, four, ... lines: a rank and the rank some lines further on make up the next
 pair to sort. Suffixes of one rank form an interval of the suffix array whose longest common prefix covers
 at least the lines compared. A line goes exactly when an interval that deep covers it from an earlier
-place, so doubling ends at ``min_lines``; neighbouring hits then join to the maximal repeated runs.
+place, so doubling ends at ``min_lines``; hits that overlap or touch then merge to one interval.
 
 A single line is enough where it is long or all that its document holds: the ranks by first line show these.
 
@@ -26,8 +26,8 @@ LINE_BREAK = "\n(?=[^\n])"
 
 
 def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Per document ``key`` and ``copy`` (a hash of its text): ``runs``, the maximal runs of lines that an
-    earlier place holds too, as structs of first line and end. Earlier means a smaller key, or the same
+    """Per document ``key`` and ``copy`` (a hash of its text): ``runs``, the merged intervals of lines that
+    earlier places hold too, as structs of first line and end; copies from different places that touch are one. Earlier means a smaller key, or the same
     document further up. A run has ``min_lines`` lines or more, or is one line that counts alone: one of
     ``LONG_LINE_WORDS`` words or more, or the only line of its document.
     """
@@ -82,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, key: str
     of its document; other single lines stay.
 
     Lines compare without the white space around them. Adds ``n_lines`` and ``n_removed_lines`` (int) and
-    ``removed_lines``, the runs (first line, end). A null text has no lines; an empty one has one. A text
+    ``removed_lines``, the merged intervals of removed lines (first line, end). A null text has no lines; an empty one has one. A text
     that consists of earlier runs only becomes empty. Rows that repeat key and text are one document, and
     a row without a key keeps its text and removes nothing elsewhere.
     """
