@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
 READ_AT_ONCE = 32
-#: Scaled components are held within this bound, so that no score leaves 64 bits.
-LARGEST = 1 << 26
+#: Scaled components are held within this bound, so that each fits 64 bits.
+LARGEST = 1 << 62
+LOWEST_SCORE, HIGHEST_SCORE = -(1 << 63), (1 << 63) - 1
 
 
 def finite_vectors(rows: DataFrame, key: str, vector: str, *more: str) -> DataFrame:
@@ -31,6 +32,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     """The ``k`` highest scores of each row of ``queries`` among all ``vectors`` with another key.
 
     Components count as floor(scale * x), so scores are whole numbers; equal scores go to the smaller key.
+    A score that does not fit a long counts as the nearest long, and a scaled component beyond 2**62 as 2**62.
     Returns query_id, rank (from 1), the key column and score; fewer than k rows where fewer vectors exist.
     Vectors that are null, empty or hold a null or non-finite component take no part, nor do rows without a
     key; vectors meet only queries of their own length. A repeated row is a candidate each time it occurs.
@@ -69,6 +71,10 @@ def _search_block(tile: pa.Table, k: int, scale: float) -> pa.Table:
         floor_score = queries @ (cells.astype(float) * (width + 1)).T
         highest = floor_score + (width * np.maximum(queries, 0).sum(axis=1))[:, None]
         lowest = floor_score + (width * np.minimum(queries, 0).sum(axis=1))[:, None]
+        # more than the bounds can be off by, as floating point rounds large sums
+        slack = 1 + length * 2.0 ** -50 * _reach(exact, whole[is_query])
+        lowest = np.clip(lowest - slack, LOWEST_SCORE, HIGHEST_SCORE)
+        highest = np.clip(highest + slack, LOWEST_SCORE, HIGHEST_SCORE)
         for q, query_id in enumerate(ids[is_query]):
             for score, vec_id in _best(whole[is_query][q], exact, exact_ids, query_id, lowest[q], highest[q], k):
                 found["query_id"].append(query_id)
@@ -77,6 +83,18 @@ def _search_block(tile: pa.Table, k: int, scale: float) -> pa.Table:
     return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
 
+def _reach(vectors: np.ndarray, queries: np.ndarray) -> float:
+    """No inner product of these, nor any partial sum of one, is larger in size."""
+    return vectors.shape[-1] * float(np.abs(vectors).max()) * float(np.abs(queries).max())
+
+
+def _scores(vectors: np.ndarray, query: np.ndarray) -> list[int]:
+    if _reach(vectors, query) < 2.0 ** 62:
+        return (vectors @ query).tolist()
+    exact = vectors.astype(object) @ query.astype(object)
+    return [min(max(score, LOWEST_SCORE), HIGHEST_SCORE) for score in exact.tolist()]
+
+
 def _cells(exact: np.ndarray) -> tuple[np.ndarray, int]:
     """One signed byte per component, and the width: a component lies in [cell * (width + 1), ... + width]."""
     shift = max(0, int(np.abs(exact).max()).bit_length() - 7)
@@ -87,14 +105,13 @@ def _best(query, exact, exact_ids, query_id, lowest, highest, k) -> list[tuple[i
     others = np.flatnonzero(exact_ids != query_id)
     if len(others) > k:
         certain = np.partition(lowest[others], -k)[-k]  # k vectors reach this score at least
-        others = others[highest[others] >= certain - 1]
+        others = others[highest[others] >= certain]
     others = others[np.argsort(-highest[others])]
     best: list[tuple[int, int]] = []
     for start in range(0, len(others), READ_AT_ONCE):
-        if len(best) == k and highest[others[start]] + 1 < best[-1][0]:
+        if len(best) == k and highest[others[start]] < best[-1][0]:
             break
         read = others[start:start + READ_AT_ONCE]
-        scores = exact[read] @ query
-        best = sorted([*best, *zip(scores.tolist(), exact_ids[read].tolist(), strict=True)],
+        best = sorted([*best, *zip(_scores(exact[read], query), exact_ids[read].tolist(), strict=True)],
                       key=lambda hit: (-hit[0], hit[1]))[:k]
     return best

@@ -88,3 +88,14 @@ def test_near_duplicates_of_an_empty_table_and_repeated_rows(spark):
     got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in got) == [
         (0, 0, None, True), (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_large_components_keep_their_scores(spark):
+    vectors = {1: [300_000.0, 1.0], 2: [400_000.0, -1.0], 3: [1e12, 0.0], 4: [1e17, 5.0], 5: [-1e17, 0.0], 6: [1.0, 1.0]}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k(df, df, k=5).collect()}
+    whole = {i: [int(256 * x) if abs(x) < 1e16 else max(-2**62, min(2**62, int(256 * x))) for x in v] for i, v in vectors.items()}
+    for q, asked in whole.items():
+        scores = {i: sum(a * b for a, b in zip(v, asked, strict=True)) for i, v in whole.items() if i != q}
+        held = sorted(((-max(-2**63, min(2**63 - 1, s)), i) for i, s in scores.items()))
+        assert [got[q, n + 1] for n in range(5)] == [(i, -s) for s, i in held]
