@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +154,10 @@ def read_documents(spark: SparkSession, folder: str, keys: list[int] | None = No
               .select("part", (F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")).alias("before")))
     if keys is not None:
         asked = F.array(*(F.lit(k).cast("long") for k in keys))
-        rows = rows.where(F.exists(asked, lambda k: k.between(F.col("first_key"), F.col("last_key"))))
+        ranges = (rows.select("first_key", "last_key").distinct()
+                  .where(F.exists(asked, lambda k: k.between(F.col("first_key"), F.col("last_key")))).collect())
+        # plain comparisons, by which Parquet leaves out the payload of other shards
+        rows = rows.where(reduce(or_, ((F.col("first_key") == a) & (F.col("last_key") == b) for a, b in ranges), F.lit(False)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -96,3 +96,13 @@ def test_perfect_hash_gives_each_key_a_slot(n):
     seeds = token_store.perfect_hash(keys)
     slots = token_store._slot(keys, seeds[token_store._group(keys, len(seeds))], len(keys))
     assert sorted(slots.tolist()) == list(range(len(keys)))
+
+
+def test_lookups_by_key_push_the_shard_to_parquet(spark, tmp_path, capsys):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string")
+    token_store.write_tokens(docs, f"{tmp_path}/s")
+    found = token_store.read_documents(spark, f"{tmp_path}/s", [7, 150, 999])
+    assert sorted(r.key for r in found.collect()) == [7, 150]
+    found.explain("formatted")
+    assert "EqualTo(first_key," in capsys.readouterr().out
+    assert token_store.read_documents(spark, f"{tmp_path}/s", [999]).count() == 0
