@@ -16,6 +16,7 @@ from recallradar.llm import (
     ngram_join,
     packing,
     passages,
+    sharding,
     token_store,
     toxicity,
     vector_search,
@@ -104,3 +105,9 @@ def byte_level_tokens(spark: SparkSession, root: str) -> DataFrame:
     encoded = byte_bpe.encode_texts(_documents(spark, root)).withColumn("ids_sha256", F.sha2("ids", 256))
     return byte_bpe.decode_texts(encoded).select("doc_id", "n_tokens", "ids_sha256",
                                                  F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def sharded_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
+    """The shard of every document by its key alone, its place there, and its shard once there is one more."""
+    out = sharding.shard_documents(_documents(spark, root), sharding.shard_tree(shards), sharding.shard_tree(shards + 1))
+    return out.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
