@@ -180,4 +180,4 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     copies = (near_duplicate_groups(docs, key, text).groupBy(key).agg(F.max("component_id").alias("nearest"))
               .where(f"nearest < `{key}`").select(F.col(key).alias("copy")))
-    return docs.join(copies, F.col(f"`{key}`") == F.col("copy"), "left_anti")
+    return docs.join(copies, docs[f"`{key}`"] == copies["copy"], "left_anti")

@@ -35,7 +35,7 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document an earlier one holds in passages of 13 words or more, and a digest of the rest."""
     out = passages.remove_repeated_passages(_documents(spark, root))
-    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), f"^{GAP}|{GAP}$", ""), GAP, " ")
+    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), f"^{GAP}|{GAP}\\z", ""), GAP, " ")
     return out.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 

@@ -70,10 +70,10 @@ def sentences(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[Se
     ends = np.unique(np.concatenate([closing, words.texts]))
     # a text without characters still has one, empty sentence
     empty = words.texts[:-1][np.diff(words.texts) == 0]
+    per_text = np.diff(np.searchsorted(ends[1:], words.texts, "right"))
+    bounds = np.concatenate([[0], np.cumsum(np.maximum(1, per_text))])
     starts = np.sort(np.concatenate([ends[:-1], empty]))
     ends = np.sort(np.concatenate([ends[1:], empty]))
-    bounds = np.concatenate([[0], np.cumsum(np.maximum(1, np.searchsorted(ends, words.texts[1:], "right")
-                                                       - np.searchsorted(ends, words.texts[:-1], "right")))])
     if vocabulary is None:
         vocabulary = np.unique(hashes)
     word = np.zeros(len(hashes), np.int64)
@@ -152,7 +152,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key)
              .agg(F.min(label).alias("label"), F.max(label).alias("other")).where("label = other")
              .orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS).select(F.col(key).alias("labelled"), "label"))
-    sample = docs.join(F.broadcast(known), F.col(key) == F.col("labelled")).select("labelled", F.col(text).alias("text"), "label")
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    sample = texts.join(F.broadcast(known), F.col("key") == F.col("labelled")).select("labelled", "text", "label")
     table = sample.toArrow().sort_by([("labelled", "ascending"), ("text", "ascending")])
     return fit(table.column("text").cast(pa.large_string()).combine_chunks(), table.column("label").to_numpy())
 

@@ -51,3 +51,21 @@ def test_without_labels_of_both_kinds_nothing_is_rejected(spark):
     for labels in ([], [(1, 0)], [(1, 0), (1, 1), (None, 1), (2, None)]):
         model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert toxicity.score_documents(docs, model).where(F.col("score") >= toxicity.TOXIC_SCORE).count() == 0
+
+
+def test_documents_combine_their_sentences_by_noisy_or():
+    """Each made-up text, among others and empty ones, scores 1 - product(1 - p) over its sentences taken alone."""
+    weights = {"zorp": 2.0, "fine": -1.0, "bad": 0.5}
+    vocabulary = toxicity.sentences(pa.array(list(weights)))[1]
+    by_hash = {int(toxicity.sentences(pa.array([w]))[1][0]): x for w, x in weights.items()}
+    model = toxicity.SentenceModel(vocabulary, np.array([by_hash[int(h)] for h in vocabulary]), -1.5)
+
+    def scores(texts):
+        found, _ = toxicity.sentences(pa.array(texts, pa.string()), model.vocabulary)
+        return toxicity.noisy_or(model.chances(found), found.bounds)
+
+    alone = {s: scores([s])[0] for s in ("zorp bad!", " fine words.", " x", "bad.", "")}
+    assert alone["zorp bad!"] == 1 / (1 + np.exp(-(2.0 + 0.5 - 1.5)))
+    texts = [["bad."], [""], ["zorp bad!", " fine words.", " x"], [""], [""], ["bad.", " x"], ["bad."], [""]]
+    want = [1 - np.prod([1 - alone[s] for s in sentences]) for sentences in texts]
+    assert np.allclose(scores(["".join(t) or None for t in texts]), want)
