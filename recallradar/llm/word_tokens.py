@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -20,8 +21,9 @@ from tokenizers import Tokenizer
 from recallradar.llm.texts import take_runs
 
 END_ID = 1
-#: Pieces whose ids a worker remembers from one batch to the next.
-REMEMBERED = 600_000
+#: Pieces whose ids a worker remembers from one batch to the next, about 150 bytes each.
+REMEMBERED = 400_000
+LONGEST_REMEMBERED = 40
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,45 +52,48 @@ class WordTokenizer:
             raise ValueError("only tokenizers that drop white space and ignore case can be applied word by word")
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.characters = _byte_characters()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by ``end_id``, and the bounds of each text."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        ids: list[int] = []
-        bounds = [0]
-        for word in coded.dictionary.to_pylist():
-            ids += self._word(word)
-            bounds.append(len(ids))
-        ids.append(-1 if end_id is None else end_id)
-        bounds.append(len(ids))
+        found = [self._word(word) for word in coded.dictionary.to_pylist()]
+        found.append(b"" if end_id is None else _as_bytes([end_id]))
+        bounds = np.cumsum([0, *map(len, found)]) // 4
         counts = np.asarray(words.value_lengths())
         which = coded.indices.to_numpy()
         if end_id is not None:
             which = np.insert(which, np.cumsum(counts), len(bounds) - 2)
             counts = counts + 1
-        found, ends = take_runs(np.array(ids, np.int64).astype(np.uint32), np.array(bounds), which)
-        return found, ends[np.concatenate([[0], np.cumsum(counts)])]
+        ids, ends = take_runs(np.frombuffer(b"".join(found), "<u4"), bounds, which)
+        return ids, ends[np.concatenate([[0], np.cumsum(counts)])]
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         if not word.isascii() and ("Σ" in word or not unicodedata.is_normalized("NFC", word)):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids  # capital sigma: lower case by context
+            return _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)  # capital sigma: lower case by context
         word = word.lower()
         if word.isascii() and word.isalpha():
             return self._piece(word)
-        return [i for piece in self.pattern.findall(word) for i in self._piece(piece)]
+        return b"".join([self._piece(piece) for piece in self.pattern.findall(word)])
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         ids = self.known.get(piece)
         if ids is None:
+            written = piece if piece.isalpha() and piece.isascii() else "".join(self.characters[b] for b in piece.encode())
+            ids = _as_bytes([t.id for t in self.tokenizer.model.tokenize(written)])
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            written = piece if piece.isalpha() and piece.isascii() else "".join(self.characters[b] for b in piece.encode())
-            ids = self.known[piece] = [t.id for t in self.tokenizer.model.tokenize(written)]
+            if len(piece) <= LONGEST_REMEMBERED:
+                self.known[piece] = ids
         return ids
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(definition: str) -> WordTokenizer:
     """One tokenizer per worker process and definition."""
