@@ -26,6 +26,8 @@ from recallradar.llm.word_tokens import LONGEST_REMEMBERED, REMEMBERED, tokenize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII; a text that has any is split as a whole.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+#: Text handled at once; an encoder needs about 40 bytes for each.
+PART_BYTES = 4 << 20
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -184,7 +186,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, key: str = "doc_id",
     ranks = ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches):
+        for part in text_parts(batches, limit=PART_BYTES):
             ids, bounds = byte_bpe(ranks).encode(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(np.diff(bounds)), slices_of(ids, bounds)],
                                              names=["key", "n_tokens", "ids"])
@@ -203,7 +205,7 @@ def decode_texts(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     others = [c for c in encoded.columns if c != "ids"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches, "ids"):
+        for part in text_parts(batches, "ids", PART_BYTES):
             sizes = pc.fill_null(pc.binary_length(part.column("ids")), 0).to_numpy(zero_copy_only=False)
             ids = np.frombuffer(b"".join(x for x in part.column("ids").to_pylist() if x), "<u4")
             data, bounds = token_bytes(ranks).decode(ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]) // 4)
