@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallradar.session import staged
+
 
 def asc(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_last() for n in names]
@@ -36,7 +37,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank",
     row's place inside its range comes from ``monotonically_increasing_id``
     (partition index in the upper bits, record number in the lower 33), which
     after the sort is the row's local position, so no window and no second
-    exchange are needed. The numbered rows are persisted once; the per-range
+    exchange are needed. The numbered rows are written once; the per-range
     sizes (one row per partition) are read from them and broadcast back as
     offsets.
     """
@@ -47,8 +48,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 .withColumn("_id", F.monotonically_increasing_id())
                 .withColumn("_range", F.shiftright("_id", 33))
                 .withColumn("_local", F.col("_id").bitwiseAND(F.lit(low_bits)) + 1)
-                .drop("_id")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .drop("_id"))
+    numbered = staged(numbered)
     sizes = numbered.groupBy("_range").agg(F.max("_local").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -20,9 +20,10 @@ def empty_to_null(c: Column) -> Column:
 
 
 def whole_number(c: Column) -> Column:
-    """Read a text field as a whole number (``1.0`` counts); empty or non-numeric gives NULL."""
-    num = F.when(c.rlike(NUMBER), c.try_cast("double"))
-    return F.when(num == F.floor(num), num.try_cast("long"))
+    """Read a text field as a whole number (``1.0`` counts); empty, fractional or non-numeric gives NULL."""
+    rough = F.when(c.rlike(NUMBER), c.try_cast("double"))
+    exact = c.try_cast("decimal(38,18)")  # a double rounds whole numbers from 2**53 on
+    return F.when((rough == F.floor(rough)) & (exact == F.floor(exact)), exact.try_cast("long"))
 
 
 def whole_number_or_zero(c: Column) -> Column:
@@ -30,6 +31,13 @@ def whole_number_or_zero(c: Column) -> Column:
     return F.coalesce(whole_number(c), F.lit(0).cast("long"))
 
 
+def is_one_json_value(c: Column) -> Column:
+    """Whether a text is exactly one JSON value; the JSON functions alone also accept text that follows one."""
+    mark = F.xxhash64(c).cast("string")  # text that closed the list early would have to foresee this number
+    listed = F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]'))
+    return F.coalesce((F.json_array_length(listed) == 2) & (F.get_json_object(listed, "$[1]") == mark), F.lit(False))
+
+
 def yyyymmdd_date(c: Column) -> Column:
     """The date of an eight-digit ``yyyyMMdd`` field; NULL for other layouts and impossible days."""
     return F.when(c.rlike(EIGHT_DIGITS), F.try_to_date(c, "yyyyMMdd"))

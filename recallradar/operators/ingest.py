@@ -7,7 +7,8 @@ stores. Two rules make the ingest safe at any size:
   leads with the ordering columns. It aggregates map-side, so an id repeated
   millions of times is reduced in every task before the shuffle; a window
   partitioned by id would send every copy of a hot id to one task.
-* New ids are found by an anti join with the store's id column alone.
+* New ids are found by way of the store's ids that occur in the batch. Spark can only broadcast the second side
+  of these joins, so the store is reduced by the batch first: a small batch then meets it without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from recallradar.functions.text import empty_to_null, whole_number, whole_number_or_zero
 from recallradar.schemas import COMPLAINT_STORE, LOADED_API_COLUMNS, LOADED_FILE_COLUMNS, LOADED_RECALL_COLUMNS
+from recallradar.session import staged
 from recallradar.sources.responses import CAMPAIGN_FIELD, complaint_records, recall_records
 
 # Order in which API records compete for the same id.
@@ -88,13 +90,17 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def present_ids(ids: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The distinct values of ``ids[key]`` that also occur in ``known[key]``."""
-    return ids.select(key).distinct().join(known.select(key), key, "left_semi")
+    """The distinct values of ``ids[key]`` that also occur in ``known[key]``; ``known`` may be much larger."""
+    return known.select(key).join(ids.select(key).distinct(), key, "left_semi").distinct()
 
 
 def unseen_rows(batch: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not in ``known`` (exact match)."""
-    return batch.join(known.select(key), key, "left_anti")
+    """Rows of ``batch`` whose ``key`` is not in ``known`` (exact match); ``known`` may be much larger.
+
+    The batch is written out first, so that Spark knows its size when it plans the joins.
+    """
+    batch = staged(batch)
+    return batch.join(present_ids(batch, known, key), key, "left_anti")
 
 
 def new_api_complaints(responses: DataFrame, store: DataFrame) -> DataFrame:

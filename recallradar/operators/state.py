@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from recallradar.functions.text import is_one_json_value
+
 # The four keys a fresh state holds, with their default values.
 DEFAULT_STATE = (
     ("last_recall_fetch", "2024-01-01"),
@@ -44,7 +46,7 @@ def etl_status(latest: DataFrame, keys=STATUS_KEYS) -> DataFrame:
 def seen_id_merge(latest: DataFrame, complaints: DataFrame, recalls: DataFrame) -> DataFrame:
     """Ids listed in the state's JSON arrays next to the ids actually stored, one row per (kind, id)."""
     kind = F.when(F.col("state_key") == SEEN_KEYS[0][0], SEEN_KEYS[0][1]).otherwise(SEEN_KEYS[1][1])
-    listed = (latest.where(F.col("state_key").isin(*[k for k, _ in SEEN_KEYS]))
+    listed = (latest.where(F.col("state_key").isin(*[k for k, _ in SEEN_KEYS]) & is_one_json_value(F.col("state_value")))
               .select(kind.alias("kind"),
                       F.explode(F.from_json("state_value", ArrayType(StringType()))).alias("id"))
               .select("kind", "id", F.lit(True).alias("in_state"), F.lit(False).alias("in_store")))

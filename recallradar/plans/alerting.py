@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from recallradar.operators import alerts
 from recallradar.plans import reports
 from recallradar.schemas import ALERT_MARKS
-from recallradar.session import run_folder
+from recallradar.session import run_folder, staged
 from recallradar.sources.store import AppendOnlyTable
 from recallradar.sources.tables import read_table
 
@@ -56,8 +56,7 @@ def evaluate_alert(payload: DataFrame, marks: DataFrame, outbox: AppendOnlyTable
     returns the same decision and writes nothing twice).
     """
     spark = payload.sparkSession
-    # The payload is at most fifteen rows; keep it so the message does not recompute the scores.
-    payload = payload.persist()
+    payload = staged(payload)  # so that the message does not compute the scores again
     outcome = alerts.current_alert(payload, effective_marks(marks, outbox, before=segment), alert_name)
     decision = spark.createDataFrame([outcome.first()], outcome.schema)
     if decision.first()["fires"] and not outbox.is_committed(segment):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recallradar.operators import ingest
 from recallradar.schemas import COMPLAINT_STORE, RECALL_STORE, STATE_LOG
-from recallradar.session import run_folder
+from recallradar.session import run_folder, staged
 from recallradar.sources import bulk
 from recallradar.sources import responses as resp
 from recallradar.sources.store import AppendOnlyTable
@@ -31,7 +31,7 @@ def recall_store(spark: SparkSession, root: str, segments: str | None = None) ->
 
 
 def state_log(spark: SparkSession, root: str, segments: str | None = None) -> AppendOnlyTable:
-    return AppendOnlyTable(spark, STATE_LOG, [table_path(root, "etl_state_log")], segments)
+    return AppendOnlyTable(spark, STATE_LOG, [table_path(root, "etl_state_log")], segments, sequence="seq")
 
 
 # --- read-only views of the incoming data -----------------------------------------------------
@@ -67,7 +67,7 @@ def ingest_by_run(spark: SparkSession, root: str) -> DataFrame:
     requests = responses.groupBy("run_id").agg(F.countDistinct("request_id").alias("requests"))
     failed = resp.failed_requests(responses, "complaint").groupBy("run_id").agg(F.count(F.lit(1)).alias("failed"))
     # Bodies are parsed once; the record counts and the ingest both read the parsed records.
-    normalized = ingest.normalize_api_complaints(responses).persist()
+    normalized = staged(ingest.normalize_api_complaints(responses))
     records = normalized.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
     appended = (ingest.new_from_normalized(normalized, read_table(spark, root, "cmpl_store"))
                 .groupBy("run_id").agg(F.count(F.lit(1)).alias("appended")))
@@ -99,8 +99,9 @@ def ingest_complaint_responses(responses: DataFrame, store: AppendOnlyTable, seg
     """
     if failures is not None:
         failures.append(resp.failed_requests(responses, "complaint"), segment)
-    rows = ingest.new_api_complaints(responses, store.read(before=segment))
-    return store.append(rows, segment)
+    if store.is_committed(segment):
+        return store.read_segment(segment)
+    return store.append(ingest.new_api_complaints(responses, store.read(before=segment)), segment)
 
 
 def ingest_recall_responses(responses: DataFrame, store: AppendOnlyTable, state: AppendOnlyTable | None,
@@ -108,15 +109,13 @@ def ingest_recall_responses(responses: DataFrame, store: AppendOnlyTable, state:
                             campaign_field: str = resp.CAMPAIGN_FIELD) -> DataFrame:
     """Append the new campaigns as one segment; only if any were new, record the fetch time and the
     stored campaign count in the state log (after the data write)."""
-    appended = store.append(ingest.new_recalls(responses, store.read(before=segment), campaign_field), segment)
-    if state is not None and not state.is_committed(segment) and appended.limit(1).count() > 0:
-        spark = responses.sparkSession
-        stored = store.read().count()
-        next_seq = (state.read().agg(F.max("seq")).first()[0] or 0) + 1
+    if not store.is_committed(segment):
+        store.append(ingest.new_recalls(responses, store.read(before=segment), campaign_field), segment)
+    appended = store.read_segment(segment)
+    if state is not None and not state.is_committed(segment) and store.segment_rows(segment) > 0:
         ts = run_ts.replace(microsecond=0)
-        writes = spark.createDataFrame(
-            [(next_seq, "last_recall_fetch", ts.isoformat(), ts),
-             (next_seq + 1, "total_recalls_loaded", str(stored), ts)], STATE_LOG)
+        writes = responses.sparkSession.createDataFrame(
+            [(1, "last_recall_fetch", ts.isoformat(), ts), (2, "total_recalls_loaded", str(store.count()), ts)], STATE_LOG)
         state.append(writes, segment)
     return appended
 
@@ -124,6 +123,7 @@ def ingest_recall_responses(responses: DataFrame, store: AppendOnlyTable, state:
 def load_bulk_lines(lines: DataFrame, store: AppendOnlyTable, segment: str,
                     quarantine: AppendOnlyTable | None = None) -> DataFrame:
     """Append the new complaints of bulk file lines as one segment; optionally quarantine the rest."""
+    lines = staged(lines)  # the files are read and cut into fields once
     known = store.read(before=segment)
     if quarantine is not None:
         quarantine.append(ingest.bulk_load_rejects(lines, known), segment)
@@ -136,8 +136,9 @@ def import_complaint_files(lines: DataFrame, store: AppendOnlyTable, segment: st
 
     Lines that are not appended are set aside in ``quarantine`` with the reason. A rerun appends nothing.
     """
-    fields = bulk.named_fields(lines, lines.where("line_no = 1").select("file_name", "line").distinct(),
+    fields = bulk.named_fields(lines, lines.where("line_no = 1").select("file_name", "line_no", "line").distinct(),
                                COMPLAINT_STORE.fieldNames())
+    fields = staged(fields)
     known = store.read(before=segment)
     if quarantine is not None:
         quarantine.append(ingest.bulk_load_rejects(fields, known), segment)

@@ -133,10 +133,10 @@ def run_path(spark: SparkSession, warehouse: str, run_id: str | None = None) ->
     """Folder of a published run's marts (the newest published run by default)."""
     runs = runs_table(spark, warehouse)
     if run_id is None:
-        committed = runs.committed_segments()
+        committed = runs.commits()
         if not committed:
             raise LookupError("no published run yet")
-        run_id = committed[-1][0]
+        run_id = committed[-1].name
     return runs.read_segment(run_id).first()["path"]
 
 

@@ -29,12 +29,11 @@ def seed_state(log: AppendOnlyTable, segment: str) -> DataFrame:
 def state_upsert(log: AppendOnlyTable, updates: DataFrame, segment: str) -> DataFrame:
     """Write (state_key, state_value) pairs to the log as one segment; the last write per key wins.
 
-    Values are text; ``seq`` continues after the log's greatest, in key order, and ``updated_at``
-    is the write time.
+    Values are text, ``seq`` follows the keys, and ``updated_at`` is the write time. The log continues ``seq``
+    in the order of commits, so jobs that write at once never share one.
     """
-    start = (log.read(before=segment).agg(F.max("seq")).first()[0] or 0)
     writes = (updates.select(F.col("state_key").cast("string"), F.col("state_value").cast("string"))
-              .withColumn("seq", (F.lit(start) + F.row_number().over(Window.orderBy("state_key"))).cast("long"))
+              .withColumn("seq", F.row_number().over(Window.orderBy("state_key")).cast("long"))
               .withColumn("updated_at", F.localtimestamp()))
     return log.append(writes.select(*STATE_LOG.fieldNames()), segment)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,3 +61,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared working area."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/recallradar/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the working area and read them back: what follows neither repeats their work nor guesses their size."""
+    folder = run_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,14 +37,20 @@ def child_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fsys.listStatus(p) if st.isFile())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small marker file holding ``text``."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file holding ``text``; False, and no change, where the file exists already."""
     fsys, p = _fs_path(spark, path)
-    out = fsys.create(p, True)
+    try:
+        out = fsys.create(p, False)
+    except Py4JJavaError as error:
+        if fsys.exists(p):
+            return False
+        raise error
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

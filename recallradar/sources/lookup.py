@@ -8,8 +8,12 @@ attempt (an exception, any status but 200, or a body that is not a JSON object)
 every vehicle gets one output row with its final status and attempt count,
 so a failure is never mistaken for an empty answer.
 
-Tasks can be re-run by Spark, so write the result to storage once and read
-it from there instead of recomputing it.
+Tasks can be re-run by Spark, so the result is written to storage once and read from there:
+``logged_replies`` keeps every reply of a run in a log, shaped as the ingest reads it, before anything else is
+done with it. A run that is repeated finds its replies there and asks no vehicle again.
+
+A *service* is a function from the vehicles to look up (``watch_rank`` and the vehicle key) to one reply each
+(the columns of ``FETCH_RESULT``). ``http_service`` asks over the network, ``recorded_service`` answers from a log.
 """
 
 from __future__ import annotations
@@ -26,9 +30,16 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
+from recallradar.schemas import LOOKUP_RESPONSES, VEHICLE_KEY
+from recallradar.sources.store import AppendOnlyTable
+
 Transport = Callable[[object], tuple]
+Service = Callable[[DataFrame], DataFrame]
+#: Vehicles that one run may ask a service for; request ids are numbered within it.
+RUN_REQUESTS = 1 << 20
 
 FETCH_RESULT = StructType([
     StructField("watch_rank", IntegerType()), StructField("maketxt", StringType()),
@@ -99,3 +110,27 @@ def recorded_transport(row) -> tuple:
     status = None if pd.isna(row.recorded_status) else int(row.recorded_status)
     return status, row.recorded_body
 
+
+def http_service(base_url: str, **options) -> Service:
+    """The service at ``base_url``; ``options`` are those of ``fetch_lookups``."""
+    return lambda keys: fetch_lookups(keys, lambda: http_transport(base_url), **options)
+
+
+def recorded_service(replies: DataFrame, **options) -> Service:
+    """A service that gives each vehicle its newest reply in ``replies``, a log of requests; none where it has none."""
+    newest = (replies.groupBy(*VEHICLE_KEY).agg(F.max(F.struct("run_id", "request_id", "http_status", "body")).alias("reply"))
+              .select(*VEHICLE_KEY, F.col("reply.http_status").alias("recorded_status"), F.col("reply.body").alias("recorded_body")))
+    return lambda keys: fetch_lookups(keys.join(newest, list(VEHICLE_KEY), "left"), lambda: recorded_transport, **options)
+
+
+def logged_replies(service: Service, keys: DataFrame, log: AppendOnlyTable, run_id: int, segment: str) -> DataFrame:
+    """Ask ``service`` about the vehicles in ``keys`` unless ``segment`` of the log holds its replies already.
+
+    Returns the replies, failed ones included, as logged requests of the run.
+    """
+    if not log.is_committed(segment):
+        asked = service(keys.select("watch_rank", *VEHICLE_KEY)).withColumns({
+            "request_id": F.lit(run_id * RUN_REQUESTS) + F.col("watch_rank"), "run_id": F.lit(run_id).cast("long"),
+            "requested_at": F.col("fetched_at")})
+        log.append(asked.select(*LOOKUP_RESPONSES.fieldNames()), segment)
+    return log.read_segment(segment)

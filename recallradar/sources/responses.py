@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recallradar.functions.text import is_one_json_value
 from recallradar.schemas import COMPLAINT_BODY, recall_body
 
 CAMPAIGN_FIELD = "CampaignNumber"
@@ -25,8 +26,7 @@ def distinct_requests(responses: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    # keys exist only for an object that is complete; the last character tells whether other text follows it
-    return F.coalesce(F.json_object_keys(body).isNotNull() & F.btrim(body, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+    return F.json_object_keys(body).isNotNull() & is_one_json_value(body)
 
 
 def usable_body(responses: DataFrame) -> Column:

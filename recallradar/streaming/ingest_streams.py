@@ -93,7 +93,7 @@ def stream_bulk_load(spark: SparkSession, landing: str, store: AppendOnlyTable,
 
 def appended_rows(table: AppendOnlyTable) -> DataFrame:
     """The union of all committed segments of ``table`` (the rows appended beyond its base)."""
-    paths = [p for _, p in table.committed_segments()]
+    paths = [commit.path for commit in table.commits()]
     if not paths:
         return table.spark.createDataFrame([], table.schema)
     return table.spark.read.parquet(*paths)

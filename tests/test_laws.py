@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from recallradar.plans import alerting, analytics, loads, publishing, reports, s
 from recallradar.schemas import (
     ALERT_MARKS,
     ALERT_PAYLOADS,
+    BULK_FIELDS,
     COMPLAINT_STORE,
     LOOKUP_RESPONSES,
     RECALL_STORE,
     STATE_LOG,
 )
-from recallradar.session import run_folder
-from recallradar.sources import fs
+from recallradar.session import run_folder, staged
+from recallradar.sources import bulk, fs
 from recallradar.sources.responses import is_json_object
 from recallradar.sources.tables import read_table
 from recallradar.streaming.ingest_streams import stream_complaint_ingest
@@ -253,7 +255,7 @@ def test_jobs_with_any_segment_names_share_a_store(spark):
         loads.ingest_complaint_responses(replies, store, name)
     assert sorted(r.cmplid for r in store.read().collect()) == ["1", "2", "3"]
     assert [r.cmplid for r in store.read(before="load-1").collect()] == ["1"]
-    assert [name for name, _ in store.committed_segments()] == ["run-00000060", "load-1", "batch-x"]
+    assert [commit.name for commit in store.commits()] == ["run-00000060", "load-1", "batch-x"]
 
 
 def test_streams_with_own_checkpoints_share_a_store(spark):
@@ -282,13 +284,15 @@ def test_the_newest_published_marts_are_read(spark):
 
 def test_which_bodies_are_json_objects(spark):
     bodies = {'\n{"a": 1}': True, '{"a": 1, "a": 2}': True, '{"a": 1} text': False, '{"a": [1': False, "[1]": False,
+              '{"a":1}{"b":2}': False, '{"a":1} x}': False, '{"a":1},{"b":2}': False, '{"a":1},"1"] {}': False,
               "<html>": False, None: False, "{}\n": True}
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r.body: r.ok for r in df.select("body", is_json_object(F.col("body")).alias("ok")).collect()} == bodies
 
 
 def test_numbers_have_no_type_suffix(spark):
-    fields = {"1.0": 1, " 7 ": 7, "1d": 0, "1F": 0, "N/A": 0, "": 0, None: 0, "-2": -2, "2.5": 0}
+    fields = {"1.0": 1, " 7 ": 7, "1d": 0, "1F": 0, "N/A": 0, "": 0, None: 0, "-2": -2, "2.5": 0, "9007199254740993": 9007199254740993,
+              "9223372036854775807": 9223372036854775807, "9223372036854775808": 0, "1e3": 1000, "1e-30": 0}
     df = spark.createDataFrame([(f,) for f in fields], "f string")
     assert {r.f: r.n for r in df.select("f", whole_number_or_zero(F.col("f")).alias("n")).collect()} == fields
 
@@ -309,7 +313,7 @@ def test_the_recall_model_scores_every_vehicle_of_the_summary(spark, sf001):
 
 def test_a_committed_segment_without_its_rows_is_an_error(spark):
     folder = run_folder(spark, "test-lost")
-    fs.write_text(spark, f"{folder}/a/_COMMITTED", "attempt-gone 1")
+    fs.create_text(spark, f"{folder}/_commits/000000000001", "a attempt-gone 1")
     with pytest.raises(FileNotFoundError):
         loads.AppendOnlyTable(spark, STATE_LOG, [], folder).read()
 
@@ -330,3 +334,56 @@ def test_the_campaign_number_may_stand_in_another_field(spark):
     df = spark.createDataFrame([row], LOOKUP_RESPONSES)
     assert [r.campno for r in ingest.normalize_recalls(df, "OtherNumber").collect()] == ["21V001"]
     assert ingest.normalize_recalls(df).count() == 0
+
+
+def test_text_after_an_id_list_makes_it_invalid(spark):
+    state_rows = [("seen_campaign_numbers", '["a"] x'), ("seen_odi_numbers", ' ["1", "2"]')]
+    latest = spark.createDataFrame(state_rows, "state_key string, state_value string")
+    stored = spark.createDataFrame([], "cmplid string, campno string")
+    assert sorted(r.id for r in state.seen_id_merge(latest, stored, stored).collect()) == ["1", "2"]
+
+
+def test_lines_keep_their_order_in_files_of_any_size(spark):
+    """Rows as three tasks would read them from splits of one made-up file, the last beyond 2**35 bytes."""
+    blocks = [0, 1 << 27, 1 << 35]
+    raw = spark.createDataFrame([("f", b, f"{b}|{i}") for b in blocks for i in range(3)],
+                                "file_name string, _block long, line string").coalesce(1)
+    lines = sorted(bulk.with_line_positions(raw).collect(), key=lambda r: r.line_no)
+    assert [r.line for r in lines] == [f"{b}|{i}" for b in blocks for i in range(3)]
+    assert [r.line for r in bulk.header_lines(bulk.with_line_positions(raw)).collect()] == ["0|0"]
+
+
+def test_only_the_first_line_is_the_header(spark):
+    header = "|".join(c.upper() for c in BULK_FIELDS)
+    lines = spark.createDataFrame([("f", n, header) for n in (1, 2)], "file_name string, line_no long, line string")
+    fields = bulk.named_fields(lines, lines.where("line_no = 1"))
+    assert [(r.line_no, r.cmplid) for r in fields.collect()] == [(2, "CMPLID")]
+
+
+def test_jobs_that_commit_at_once(spark):
+    """Of concurrent appends one set of rows stays for each segment, and every commit has its own place."""
+    table = loads.AppendOnlyTable(spark, STATE_LOG, [], run_folder(spark, "test-at-once"), sequence="seq")
+    writes = [("same", i) for i in range(3)] + [(f"other-{i}", i) for i in range(5)]
+
+    def write(job):
+        rows = spark.createDataFrame([(f"key {job[0]}", str(job[1]))], "state_key string, state_value string")
+        state_jobs.state_upsert(table, rows, job[0])
+
+    with ThreadPoolExecutor(len(writes)) as pool:
+        list(pool.map(write, writes))
+    rows = table.read().collect()
+    assert sorted(r.state_key for r in rows) == sorted({f"key {name}" for name, _ in writes})
+    assert len({r.seq for r in rows}) == len(rows) == table.count() == 6
+
+
+def test_a_small_batch_meets_the_store_without_shuffling_it(spark, sf001):
+    store = spark.read.parquet(f"{sf001}/cmpl_store.parquet")
+    batch = spark.createDataFrame([("1",), ("none such",), (store.first().cmplid,)], "cmplid string")
+    new = ingest.unseen_rows(batch, store, "cmplid")
+    known = {r.cmplid for r in store.select("cmplid").collect()}
+    assert sorted(r.cmplid for r in new.collect()) == sorted({"1", "none such"} - known)
+    reduced = store.select("cmplid").join(staged(batch), "cmplid", "left_semi")
+    plan = reduced._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
