@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from recallradar.functions import scopes
 from recallradar.operators import marts, risk
@@ -27,7 +27,7 @@ from recallradar.operators.marts import (COMPLAINT_TRENDS_SQL, COMPONENT_ANALYSI
 from recallradar.operators.risk import (VEHICLE_RISK_SCORES_BOOTSTRAP_SQL, VEHICLE_RISK_SCORES_SQL,
                                         ZERO_RECALL_VEHICLES_SQL)
 from recallradar.plans import loads, reports
-from recallradar.session import run_folder
+from recallradar.session import run_folder, staged
 from recallradar.sources import exports
 from recallradar.sources.store import AppendOnlyTable
 from recallradar.sources.tables import read_table
@@ -35,6 +35,10 @@ from recallradar.sources.tables import read_table
 RUNS = StructType([StructField("run_id", StringType()), StructField("published_at", TimestampNTZType()),
                    StructField("path", StringType()), StructField("marts", ArrayType(StringType()))])
 
+CUBE_KEY = ("maketxt", "modeltxt", "yeartxt", "compdesc")
+COMPLAINT_CUBE = StructType([*(StructField(c, StringType()) for c in CUBE_KEY),
+                             *(StructField(c, LongType()) for c in ("rows", "crashes", "fires", "injured", "deaths"))])
+
 WEEKLY_MARTS = ("vehicle_risk_scores", "component_analysis", "yearly_trends", "top_recalled_vehicles",
                 "repeat_offenders", "component_cost_impact")
 
@@ -47,7 +51,7 @@ def complaint_cube(complaints: DataFrame) -> DataFrame:
     its year or the component. Counting rows stands for counting distinct ids
     because the store holds each complaint id once.
     """
-    return complaints.groupBy("maketxt", "modeltxt", "yeartxt", "compdesc").agg(
+    return complaints.groupBy(*CUBE_KEY).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("crash") == "Y").alias("crashes"),
         F.count_if(F.col("fire") == "Y").alias("fires"), F.sum("injured").alias("injured"),
         F.sum("deaths").alias("deaths"))
@@ -63,14 +67,31 @@ def _measures_from_cube(count: str, crash: str, fire: str | None, injuries: str,
     return cols
 
 
+def merged_cube(store: AppendOnlyTable, warehouse: str) -> DataFrame:
+    """The cube of the whole complaint store, counting only what was stored since the last call.
+
+    Every call keeps the cube of the new segments under ``warehouse``. As the store holds each complaint
+    once, the kept cubes add up to that of all rows.
+    """
+    kept = AppendOnlyTable(store.spark, COMPLAINT_CUBE, [], f"{warehouse}/complaint_cubes")
+    counted = kept.commits()
+    new, newest = store.read_after(int(counted[-1].name.removeprefix("upto-")) if counted else None)
+    kept.append(complaint_cube(new), f"upto-{newest:012d}")
+    return kept.read().groupBy(*CUBE_KEY).agg(*(F.sum(c).alias(c) for c in COMPLAINT_CUBE.fieldNames() if c not in CUBE_KEY))
+
+
 def weekly_marts(complaints: DataFrame, recalls: DataFrame) -> dict[str, DataFrame]:
-    """The six weekly marts from the current stores, reading the complaint store once.
+    """The six weekly marts from the current stores, reading the complaint store once."""
+    return marts_from_cube(complaint_cube(complaints), recalls)
+
+
+def marts_from_cube(cube: DataFrame, recalls: DataFrame) -> dict[str, DataFrame]:
+    """The six weekly marts from the complaint cube and the recall store.
 
-    The per-(vehicle, component) cube is checkpointed to the shared checkpoint
-    folder, so each mart is a small roll-up and a lost executor does not send
-    the refresh back to the raw scan.
+    The cube is written out first, so each mart is a small roll-up and a lost
+    executor does not send the refresh back to the raw scan.
     """
-    cube = complaint_cube(complaints).checkpoint()
+    cube = staged(cube)
     vehicles = scopes.SCORING.apply(cube).groupBy(*marts.KEY).agg(F.sum("rows").alias("total_complaints"))
     r = (recalls.where(F.col("campno").isNotNull()).groupBy(*marts.KEY)
          .agg(F.countDistinct("campno").alias("total_recalls")))

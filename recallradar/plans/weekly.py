@@ -73,10 +73,10 @@ def recall_step(spark: SparkSession, root: str, warehouse: str, run_id: int, sou
 
 
 def publish_step(spark: SparkSession, root: str, warehouse: str, run_id: int) -> DataFrame:
-    """Step 3: rebuild and publish the six marts as this run."""
+    """Step 3: publish the six marts as this run, counting only the complaints stored since the last one."""
     cstore, rstore, _ = _stores(spark, root, warehouse)
-    return publishing.publish_marts(publishing.weekly_marts(cstore.read(), rstore.read()), warehouse,
-                                    segment_of(run_id))
+    tables = publishing.marts_from_cube(publishing.merged_cube(cstore, warehouse), rstore.read())
+    return publishing.publish_marts(tables, warehouse, segment_of(run_id))
 
 
 def alert_step(spark: SparkSession, root: str, warehouse: str, run_id: int, run_ts: dt.datetime,

@@ -88,6 +88,13 @@ class AppendOnlyTable:
             return read_parquet(self.spark, self.schema, *self.base).unionByName(self._continued(commits))
         return read_parquet(self.spark, self.schema, *self.base, *(commit.path for commit in commits))
 
+    def read_after(self, place: int | None) -> tuple[DataFrame, int]:
+        """Rows committed after the commit at ``place`` (None: all rows, those of the base too), and the newest place."""
+        commits = self.commits()
+        paths = [commit.path for commit in commits if commit.place > (place or 0)]
+        rows = read_parquet(self.spark, self.schema, *([] if place is not None else self.base), *paths)
+        return rows, max((commit.place for commit in commits), default=0)
+
     def _continued(self, commits: list[Commit]) -> DataFrame:
         places = self.spark.createDataFrame([(commit.path.rsplit("/", 1)[1], commit.place) for commit in commits],
                                             "attempt string, place long")

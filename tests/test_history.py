@@ -7,7 +7,8 @@ import json
 from pyspark.sql import functions as F
 
 from recallradar.operators import ingest, risk
-from recallradar.plans import history, publishing, reports
+from recallradar.plans import history, loads, publishing, reports
+from recallradar.session import run_folder
 from recallradar.sources.tables import read_table
 
 
@@ -64,3 +65,21 @@ def test_dashboard_shows_published_marts_and_current_totals(spark, sf001):
     assert shown["cost"] == [(r.compdesc, r.estimated_cost) for r in costs]
     trends = reports.yearly_trends(spark, sf001).collect()
     assert shown["trends"] == [(r.year, r.total_complaints) for r in trends]
+
+
+def test_marts_after_a_load_read_only_what_is_new(spark, sf001):
+    """Marts from kept and new counts equal a full rebuild after each load, and old rows are counted once."""
+    work = run_folder(spark, "test-cubes")
+    store, recalls = loads.complaint_store(spark, sf001, f"{work}/cmpl_store"), read_table(spark, sf001, "rcl_store")
+    counted = loads.AppendOnlyTable(spark, publishing.COMPLAINT_CUBE, [], f"{work}/complaint_cubes")
+    for load in (None, "cmpl_bulk_rows", "cmpl_api_responses", None):
+        if load:
+            store_new = loads.load_bulk_lines if load == "cmpl_bulk_rows" else loads.ingest_complaint_responses
+            store_new(read_table(spark, sf001, load), store, load)
+        cube = publishing.merged_cube(store, work)
+        newest = counted.read_segment(counted.commits()[-1].name).groupBy().sum("rows").first()[0]
+        assert newest == (store.segment_rows(load) if load else newest)
+        merged, rebuilt = publishing.marts_from_cube(cube, recalls), publishing.weekly_marts(store.read(), recalls)
+        for name in publishing.WEEKLY_MARTS:
+            assert merged[name].exceptAll(rebuilt[name]).isEmpty() and rebuilt[name].exceptAll(merged[name]).isEmpty(), name
+    assert len(counted.commits()) == 3
