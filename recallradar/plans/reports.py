@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recallradar.functions import scopes
-from recallradar.operators import backtest, marts, quality, risk
+from recallradar.operators import backtest, defects, marts, quality, risk
 from recallradar.sources.tables import read_table
 
 
@@ -139,3 +139,13 @@ def complaint_store_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_score_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.risk_score_backtest(complaints(spark, root), recalls(spark, root))
+
+
+def component_defect_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The systems that a scored vehicle's owners complain about out of proportion, and its recalls for them."""
+    return defects.component_defect_signals(complaint_store_merge(spark, root), recalls(spark, root), vehicle_risk_scores(spark, root))
+
+
+def recall_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints about the recalled system in the year before and after each campaign."""
+    return defects.recall_effect(complaint_store_merge(spark, root), recalls(spark, root))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from recallradar.operators import marts, risk
+from recallradar.operators import defects, marts, risk
 from recallradar.plans import reports
 from tests.oracle import assert_same, duck
 
@@ -37,6 +38,8 @@ CASES = {
     "repeat_offenders": (reports.repeat_offenders, marts.REPEAT_OFFENDERS_SQL, True),
     "component_pareto": (reports.component_pareto, marts.COMPONENT_PARETO_SQL, True),
     "dashboard_cost_leaders": (reports.dashboard_cost_leaders, marts.DASHBOARD_COST_LEADERS_SQL, True),
+    "component_defect_signals": (reports.component_defect_signals, defects.COMPONENT_DEFECT_SIGNALS_SQL, False),
+    "recall_effect": (reports.recall_effect, defects.RECALL_EFFECT_SQL, False),
     "dashboard_top_recalled": (reports.dashboard_top_recalled, marts.DASHBOARD_TOP_RECALLED_SQL, True),
 }
 
@@ -47,3 +50,11 @@ def test_report_matches_sql(spark, request, where, name):
     root = request.getfixturevalue(where)
     job, sql, ordered = CASES[name]
     assert_same(job(spark, root), duck(root, sql), ordered=ordered)
+
+
+def test_which_systems_a_component_text_names(spark):
+    texts = {"Engine, HYDRAULIC": ["ENGINE"], "STEERING:PUMP,AIR BAGS": ["AIR BAGS", "STEERING"], " brakes ,,:x,BRAKES": ["BRAKES"],
+             "": [], None: []}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = df.select("text", defects.systems_of(F.array("text")).alias("systems"))
+    assert {r.text: r.systems for r in got.collect()} == texts
