@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallradar.functions.text import empty_to_null, whole_number, whole_number_or_zero
-from recallradar.schemas import COMPLAINT_STORE, LOADED_API_COLUMNS, LOADED_FILE_COLUMNS, LOADED_RECALL_COLUMNS
+from recallradar.schemas import COMPLAINT_STORE, LOADED_API_COLUMNS, LOADED_FILE_COLUMNS, LOADED_RECALL_COLUMNS, VEHICLE_KEY
 from recallradar.session import staged
 from recallradar.sources.responses import CAMPAIGN_FIELD, complaint_records, recall_records
 
@@ -126,6 +126,21 @@ def new_full_layout_complaints(lines: DataFrame, store: DataFrame) -> DataFrame:
     return unseen_rows(winners, store, "cmplid").select(*COMPLAINT_STORE.fieldNames())
 
 
+def fallback_complaints(lines: DataFrame, failed: DataFrame, store: DataFrame) -> DataFrame:
+    """Complaints about ``failed`` vehicles, from full-layout file lines, that the store does not hold under any number.
+
+    The service numbers complaints as the agency does (``odino``, or ``cmplid`` where a file gives none), so they are
+    stored under that number, and a later answer of the service adds none of them again. ``file_cmplid`` is the
+    number in the file.
+    """
+    found = (first_per_key(normalize_full_layout(lines), "cmplid", FILE_ORDER).join(failed, list(VEHICLE_KEY), "left_semi")
+             .withColumn("agency_no", F.coalesce("odino", "cmplid")))
+    numbers = store.select(F.explode(F.array_compact(F.array("cmplid", "odino"))).alias("agency_no"))
+    new = unseen_rows(unseen_rows(found, numbers, "agency_no"), store, "cmplid")
+    return first_per_key(new.withColumnRenamed("cmplid", "file_cmplid"), "agency_no", FILE_ORDER).select(
+        F.col("agency_no").alias("cmplid"), "file_cmplid", *(c for c in LOADED_API_COLUMNS if c != "cmplid"))
+
+
 def new_recalls(responses: DataFrame, store: DataFrame, campaign_field: str = CAMPAIGN_FIELD) -> DataFrame:
     """Campaigns to append: first record per campaign (so one vehicle per campaign), not already stored."""
     winners = first_per_key(normalize_recalls(responses, campaign_field), "campno", API_ORDER)
@@ -253,11 +268,28 @@ _FULL_LAYOUT_TEXT = ", ".join(
 _FULL_LAYOUT_FIELDS = ", ".join(
     f"NULLIF(f[NULLIF(list_position(h, '{c.upper()}'), 0)], '') AS {c}" for c in COMPLAINT_STORE.fieldNames())
 _FULL_LAYOUT_NEEDED = ", ".join(f"'{c.upper()}'" for c in LOADED_FILE_COLUMNS)
-COMPLAINT_FILE_IMPORT_SQL = f"""
+_FILE_COMPLAINTS = f"""
 WITH h AS (SELECT file_name, string_split(line, '|') AS h FROM cmpl_file_lines WHERE line_no = 1),
 l AS (SELECT file_name, line_no, string_split(line, '|') AS f, h FROM cmpl_file_lines JOIN h USING (file_name)
       WHERE line_no > 1 AND list_has_all(h, [{_FULL_LAYOUT_NEEDED}])),
 c AS (SELECT DISTINCT ON (cmplid) * FROM (SELECT file_name, line_no, {_FULL_LAYOUT_FIELDS} FROM l WHERE len(f) <= len(h)) t
       WHERE cmplid IS NOT NULL ORDER BY cmplid, file_name, line_no)
+"""
+COMPLAINT_FILE_IMPORT_SQL = f"""{_FILE_COMPLAINTS}
 SELECT {_FULL_LAYOUT_TEXT} FROM c WHERE cmplid NOT IN (SELECT cmplid FROM cmpl_store)
 """
+
+COMPLAINT_LOOKUP_FALLBACK_SQL = f"""{_FILE_COMPLAINTS},
+w AS (SELECT file_name, line_no, COALESCE(odino, cmplid) AS agency_no, {_FULL_LAYOUT_TEXT} FROM c),
+q AS (SELECT DISTINCT ON (maketxt, modeltxt, yeartxt) * FROM cmpl_api_responses
+      ORDER BY maketxt, modeltxt, yeartxt, run_id DESC, request_id DESC),
+v AS (SELECT maketxt, modeltxt, yeartxt FROM q WHERE http_status IS DISTINCT FROM 200 OR body IS NULL
+                                                  OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'),
+s AS (SELECT cmplid, odino FROM cmpl_store UNION ALL SELECT cmplid, NULL FROM ({COMPLAINT_API_INGEST_SQL}) a)
+SELECT DISTINCT ON (agency_no) agency_no AS cmplid, cmplid AS file_cmplid, maketxt, modeltxt, yeartxt, crash, fire,
+       injured, deaths, compdesc, cdescr, ldate
+FROM w SEMI JOIN v USING (maketxt, modeltxt, yeartxt)
+WHERE agency_no NOT IN (SELECT cmplid FROM s) AND agency_no NOT IN (SELECT odino FROM s WHERE odino IS NOT NULL)
+  AND cmplid NOT IN (SELECT cmplid FROM s)
+ORDER BY agency_no, file_name, line_no
+"""

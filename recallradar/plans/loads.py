@@ -136,15 +136,26 @@ def import_complaint_files(lines: DataFrame, store: AppendOnlyTable, segment: st
 
     Lines that are not appended are set aside in ``quarantine`` with the reason. A rerun appends nothing.
     """
-    fields = bulk.named_fields(lines, lines.where("line_no = 1").select("file_name", "line_no", "line").distinct(),
-                               COMPLAINT_STORE.fieldNames())
-    fields = staged(fields)
+    fields = staged(bulk.named_fields(lines, _first_lines(lines), COMPLAINT_STORE.fieldNames()))
     known = store.read(before=segment)
     if quarantine is not None:
         quarantine.append(ingest.bulk_load_rejects(fields, known), segment)
     return store.append(ingest.new_full_layout_complaints(fields, known), segment)
 
 
+def fill_failed_lookups(responses: DataFrame, lines: DataFrame, store: AppendOnlyTable, segment: str) -> DataFrame:
+    """For vehicles whose last lookup failed, append their complaints from full-layout files as one segment."""
+    if not store.is_committed(segment):
+        fields = staged(bulk.named_fields(lines, _first_lines(lines), COMPLAINT_STORE.fieldNames()))
+        failed = resp.failed_vehicles(responses, "complaint")
+        store.append(ingest.fallback_complaints(fields, failed, store.read()), segment)
+    return store.read_segment(segment)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no = 1").select("file_name", "line_no", "line").distinct()
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -183,3 +194,11 @@ def complaint_file_import(spark: SparkSession, root: str) -> DataFrame:
     store = complaint_store(spark, root, work + "/cmpl_store")
     quarantine = AppendOnlyTable(spark, None, [], work + "/file_rejects")
     return import_complaint_files(read_table(spark, root, "cmpl_file_lines"), store, "load-0001", quarantine)
+
+
+def complaint_lookup_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Store what the service answered, then fill in the vehicles it failed for from the landed files."""
+    store = complaint_store(spark, root, run_folder(spark, "complaint_lookup_fallback") + "/cmpl_store")
+    responses = read_table(spark, root, "cmpl_api_responses")
+    ingest_complaint_responses(responses, store, "load-0001")
+    return fill_failed_lookups(responses, read_table(spark, root, "cmpl_file_lines"), store, "fallback-0001")

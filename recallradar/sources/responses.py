@@ -82,6 +82,13 @@ def failed_requests(responses: DataFrame, source: str) -> DataFrame:
                     "http_status", "attempts", "reason"))
 
 
+def failed_vehicles(responses: DataFrame, source: str) -> DataFrame:
+    """Vehicles whose last request failed."""
+    last = responses.groupBy("maketxt", "modeltxt", "yeartxt").agg(F.max(F.struct("run_id", "request_id")).alias("last"))
+    return (failed_requests(responses, source).join(last.select("last.request_id"), "request_id", "left_semi")
+            .select("maketxt", "modeltxt", "yeartxt"))
+
+
 def failed_lookups(complaint_responses: DataFrame, recall_responses: DataFrame) -> DataFrame:
     return failed_requests(complaint_responses, "complaint").unionByName(failed_requests(recall_responses, "recall"))
 

@@ -387,3 +387,19 @@ def test_a_small_batch_meets_the_store_without_shuffling_it(spark, sf001):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_complaints_from_files_are_not_stored_again(spark, sf001):
+    """After a fallback, neither a second one nor a later answer of the service (made up here) adds its complaints."""
+    store = loads.complaint_store(spark, sf001, run_folder(spark, "test-fallback"))
+    failed = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), 1, "MAKE", "MODEL", "2020", 500, 3, None)], LOOKUP_RESPONSES)
+    header = "|".join(c.upper() for c in COMPLAINT_STORE.fieldNames())
+    values = {"cmplid": "f1", "odino": "990001", "maketxt": "MAKE", "modeltxt": "MODEL", "yeartxt": "2020"}
+    line = "|".join(values.get(c, "") for c in COMPLAINT_STORE.fieldNames())
+    lines = spark.createDataFrame([("f", 1, header), ("f", 2, line), ("f", 3, line.replace("f1|", "f2|"))],
+                                  "file_name string, line_no long, line string")
+    got = loads.fill_failed_lookups(failed, lines, store, "first").collect()
+    assert [(r.cmplid, r.file_cmplid, r.maketxt) for r in got] == [("990001", "f1", "MAKE")]
+    assert loads.fill_failed_lookups(failed, lines, store, "second").count() == 0
+    answer = spark.createDataFrame([_request(2, 990001)], LOOKUP_RESPONSES)
+    assert loads.ingest_complaint_responses(answer, store, "later").count() == 0

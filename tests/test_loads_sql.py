@@ -22,6 +22,7 @@ CASES = {
     "bulk_load_rejects": (loads.bulk_load_rejects, ingest.BULK_LOAD_REJECTS_SQL, False),
     "new_recalls_json_export": (publishing.new_recalls_json_export, ingest.RECALL_API_INGEST_SQL, False),
     "complaint_file_import": (loads.complaint_file_import, ingest.COMPLAINT_FILE_IMPORT_SQL, False),
+    "complaint_lookup_fallback": (loads.complaint_lookup_fallback, ingest.COMPLAINT_LOOKUP_FALLBACK_SQL, False),
     "complaint_store_merge": (reports.complaint_store_merge, quality.MERGED_COMPLAINTS_SQL, False),
     "risk_score_backtest": (reports.risk_score_backtest, backtest.RISK_SCORE_BACKTEST_SQL, False),
     "state_latest": (state_jobs.state_latest, state.STATE_LATEST_SQL, False),
