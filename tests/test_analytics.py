@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -228,3 +230,24 @@ def test_added_views_match_sql(spark, sf001, odd):
     for root in (sf001, odd):
         assert_same(analytics.component_terms(spark, root), duck(root, insights.COMPONENT_TERMS_SQL), ordered=True)
         assert_same(analytics.recall_response_lag(spark, root), duck(root, insights.RECALL_RESPONSE_LAG_SQL))
+
+
+def test_topics_are_learned_from_the_narratives(spark):
+    """Made-up narratives on three subjects, which share filler words, come out as three topics."""
+    rng = random.Random(3)
+    subjects = [["brake", "pedal", "rotor", "caliper", "squeal"], ["battery", "charge", "wiring", "fuse", "lamp"],
+                ["leak", "coolant", "radiator", "hose", "steam"]]
+    rows = []
+    for i in range(300):
+        text = rng.choices(subjects[i % 3], k=12) + rng.choices(["the", "car", "dealer"], k=4)
+        rows.append((str(i), " ".join(rng.sample(text, len(text))), "X"))
+    df = spark.createDataFrame([*rows, ("none", None, "X"), ("blank", "...", "X")], "cmplid string, cdescr string, compdesc string")
+    found = {r.cmplid: (r.topic, r.topic_words) for r in narratives.narrative_topics(df, topics=3).collect()}
+    assert set(found) == {r[0] for r in rows}
+    most = [Counter(found[str(i)][0] for i in range(s, 300, 3)).most_common(1)[0] for s in range(3)]
+    assert len({topic for topic, _ in most}) == 3 and all(count >= 90 for _, count in most)
+    for subject, (topic, _) in zip(subjects, most, strict=True):
+        assert len(set(next(w for t, w in found.values() if t == topic)) & set(subject)) >= 4
+    out = {r.cmplid: r for r in narratives.complaint_text_topics(df).collect()}
+    assert len(out) == 302 and out["none"].topic is None and out["0"].topic_complaints > 10
+    assert narratives.complaint_text_topics(df.where("cdescr is null")).count() == 1
