@@ -1,12 +1,16 @@
 """Near-duplicate embeddings by PCA-ordered tiled comparison.
 
 A rotation to principal axes keeps every inner product and moves most of a vector's length into its first
-dimensions. Within a tile the products of the leading dimensions are summed first. What the rest can still
-add is at most the product of the two suffix norms, so most pairs are out after a few dimensions.
+dimensions. The vectors of a label are dealt to blocks by their first coordinate, in which similar unit vectors
+lie close together, so that blocks too far apart never meet. Within a tile the products of the leading dimensions
+are summed first. What the rest can still add is at most the product of the two suffix norms, so most pairs are
+out after a few dimensions, and only the pairs left are taken further.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
@@ -14,7 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallradar.llm.graph import LINKED_SCHEMA, components, linked_members, tiled
+from recallradar.llm.graph import LINKED_SCHEMA, components, linked_members
+from recallradar.llm.ordering import numbered
 from recallradar.llm.vector_search import finite_vectors
 
 SIMILAR_COSINE = 0.93
@@ -22,6 +27,7 @@ BLOCK_VECTORS = 1024
 #: Dimensions summed before pairs are dropped, as shares of all.
 STEPS = (1 / 8, 1 / 4, 1 / 2, 1)
 ROUNDING = 1e-9
+PAIRS_AT_ONCE = 1 << 16
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
@@ -59,8 +65,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = SIMILAR_COSINE
     def compare(tile: pa.Table) -> pa.Table:
         return _similar_vectors(tile, axes, threshold)
 
-    links = (tiled(usable.withColumn("length", F.size("vector")), ["label", "length"], "id", BLOCK_VECTORS)
-             .groupBy("label", "length", "low", "high").applyInArrow(compare, LINKED_SCHEMA).checkpoint())
+    links = (_tiles(usable, axes[:, 0] if len(axes) else axes, math.sqrt(max(0.0, 2 - 2 * threshold)))
+             .groupBy("group", "low", "high").applyInArrow(compare, LINKED_SCHEMA).checkpoint())
     found = (links.groupBy("id").agg(F.sum("links").alias("links"))
              .join(components(links), "id").withColumnRenamed("id", "linked"))
     own = F.col(f"`{key}`")
@@ -69,6 +75,31 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = SIMILAR_COSINE
             .withColumn("kept", own.eqNullSafe(F.col("component_id"))))
 
 
+def _tiles(usable: DataFrame, axis: np.ndarray, reach: float) -> DataFrame:
+    """``id`` and ``vector`` once for each tile (``group``, ``low``, ``high``) of two ``block`` numbers, or of one twice.
+
+    Blocks follow the first coordinate of the unit vectors. Those of similar vectors differ by ``reach`` at most, so
+    a block meets only the blocks that begin no further than that beyond its end.
+    """
+    largest = F.array_max(F.transform("vector", F.abs))
+    scaled = F.transform("vector", lambda x: x / largest)  # else squares may overflow
+    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
+    along = F.aggregate(F.zip_with(scaled, F.array(*map(F.lit, axis.tolist())), lambda x, a: x * a),
+                        F.lit(0.0), lambda total, x: total + x)
+    rotated = F.when(F.size("vector") == len(axis), along / norm).otherwise(0.0)
+    rows = usable.where(largest > 0).select("id", "vector", F.struct("label", F.size("vector").alias("length")).alias("group"),
+                                            rotated.alias("first"))
+    dealt = numbered(rows, "group", "first", "id").withColumn("block", F.expr(f"cast(slot div {BLOCK_VECTORS} as int)"))
+    ends = dealt.groupBy("group", "block").agg(F.min("first").alias("least"), F.max("first").alias("most"))
+    far = reach + ROUNDING
+    each = F.struct("block", "least", "most")
+    meets = (F.col("other.least") <= F.col("most") + far) & (F.col("other.most") >= F.col("least") - far)
+    near = (ends.join(ends.groupBy("group").agg(F.collect_list(each).alias("others")), "group")
+            .withColumn("other", F.explode("others")).where(meets).select("group", "block", F.col("other.block").alias("partner")))
+    return dealt.join(near, ["group", "block"]).select(
+        "id", "vector", "group", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+
+
 def _similar_vectors(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     ids, block = tile.column("id").to_numpy(), tile.column("block").to_numpy()
     unit = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
@@ -79,17 +110,26 @@ def _similar_vectors(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.T
     left = np.arange(len(ids)) if within else np.flatnonzero(block == block.min())
     right = left if within else np.flatnonzero(block != block.min())
 
-    dims, done = unit.shape[1], 0
-    partial = np.zeros((len(left), len(right)))
-    for share in STEPS[:-1]:
-        upto = int(dims * share)
-        partial += rotated[left, done:upto] @ rotated[right, done:upto].T
-        rest = np.linalg.norm(rotated[:, upto:], axis=1)
-        possible = partial + rest[left][:, None] * rest[right] >= threshold - ROUNDING
-        rows, columns = possible.any(axis=1), possible.any(axis=0)
-        left, right, partial, done = left[rows], right[columns], partial[np.ix_(rows, columns)], upto
+    dims = unit.shape[1]
+    done = max(1, int(dims * STEPS[0]))
+    rest = np.linalg.norm(rotated[:, done:], axis=1)
+    partial = rotated[left, :done] @ rotated[right, :done].T
+    possible = partial + rest[left][:, None] * rest[right] >= threshold - ROUNDING
+    if within:
+        possible = np.triu(possible, 1)
+    rows, columns = np.nonzero(possible)
     linked = np.zeros((len(ids), len(ids)), bool)
-    linked[np.ix_(left, right)] = unit[left] @ unit[right].T >= threshold  # the whole cosine of what is left
+    for start in range(0, len(rows), PAIRS_AT_ONCE):
+        r, c = rows[start:start + PAIRS_AT_ONCE], columns[start:start + PAIRS_AT_ONCE]
+        a, b, total, at = left[r], right[c], partial[r, c], done
+        for share in STEPS[1:-1]:
+            upto = max(at, int(dims * share))
+            total = total + np.einsum("ij,ij->i", rotated[a, at:upto], rotated[b, at:upto])
+            rest = np.linalg.norm(rotated[:, upto:], axis=1)
+            alive = total + rest[a] * rest[b] >= threshold - ROUNDING
+            a, b, total, at = a[alive], b[alive], total[alive], upto
+        same = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold  # the whole cosine of what is left
+        linked[a[same], b[same]] = True
     linked |= linked.T
     np.fill_diagonal(linked, False)
     return pa.table(linked_members(ids, linked))
