@@ -10,6 +10,7 @@ out after a few dimensions, and only the pairs left are taken further.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from recallradar.llm.graph import LINKED_SCHEMA, components, linked_members
 from recallradar.llm.ordering import numbered
@@ -81,14 +83,17 @@ def _tiles(usable: DataFrame, axis: np.ndarray, reach: float) -> DataFrame:
     Blocks follow the first coordinate of the unit vectors. Those of similar vectors differ by ``reach`` at most, so
     a block meets only the blocks that begin no further than that beyond its end.
     """
-    largest = F.array_max(F.transform("vector", F.abs))
-    scaled = F.transform("vector", lambda x: x / largest)  # else squares may overflow
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    along = F.aggregate(F.zip_with(scaled, F.array(*map(F.lit, axis.tolist())), lambda x, a: x * a),
-                        F.lit(0.0), lambda total, x: total + x)
-    rotated = F.when(F.size("vector") == len(axis), along / norm).otherwise(0.0)
-    rows = usable.where(largest > 0).select("id", "vector", F.struct("label", F.size("vector").alias("length")).alias("group"),
-                                            rotated.alias("first"))
+    def with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch.column("vector")
+            first = np.zeros(len(batch))
+            comparable = np.flatnonzero(np.asarray(vectors.value_lengths()) == len(axis))
+            if len(axis) and len(comparable):
+                first[comparable] = _unit(vectors.take(pa.array(comparable)).flatten().to_numpy().reshape(-1, len(axis))) @ axis
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], names=[*batch.schema.names, "first"])
+
+    rows = usable.select("id", "vector", F.struct("label", F.size("vector").alias("length")).alias("group"))
+    rows = rows.mapInArrow(with_first, StructType([*rows.schema.fields, StructField("first", DoubleType())]))
     dealt = numbered(rows, "group", "first", "id").withColumn("block", F.expr(f"cast(slot div {BLOCK_VECTORS} as int)"))
     ends = dealt.groupBy("group", "block").agg(F.min("first").alias("least"), F.max("first").alias("most"))
     far = reach + ROUNDING
@@ -100,11 +105,16 @@ def _tiles(usable: DataFrame, axis: np.ndarray, reach: float) -> DataFrame:
         "id", "vector", "group", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1; zeros stay."""
+    scaled = vectors / np.maximum(np.abs(vectors).max(axis=1, keepdims=True), np.finfo(float).tiny)  # else squares may overflow
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
 def _similar_vectors(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     ids, block = tile.column("id").to_numpy(), tile.column("block").to_numpy()
     unit = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    unit = unit / np.maximum(np.abs(unit).max(axis=1, keepdims=True), np.finfo(float).tiny)  # else squares may overflow
-    unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), np.finfo(float).tiny)
+    unit = _unit(unit)
     rotated = unit @ axes if len(axes) == unit.shape[1] else unit
     within = tile.column("low")[0].as_py() == tile.column("high")[0].as_py()
     left = np.arange(len(ids)) if within else np.flatnonzero(block == block.min())
