@@ -90,10 +90,10 @@ def _tiles(usable: DataFrame, axis: np.ndarray, reach: float) -> DataFrame:
             comparable = np.flatnonzero(np.asarray(vectors.value_lengths()) == len(axis))
             if len(axis) and len(comparable):
                 first[comparable] = _unit(vectors.take(pa.array(comparable)).flatten().to_numpy().reshape(-1, len(axis))) @ axis
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], names=[*batch.schema.names, "first"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("group"), pa.array(first)], names=["id", "group", "first"])
 
-    rows = usable.select("id", "vector", F.struct("label", F.size("vector").alias("length")).alias("group"))
-    rows = rows.mapInArrow(with_first, StructType([*rows.schema.fields, StructField("first", DoubleType())]))
+    rows = usable.select("id", F.struct("label", F.size("vector").alias("length")).alias("group"), "vector")
+    rows = rows.mapInArrow(with_first, StructType([*rows.schema.fields[:2], StructField("first", DoubleType())]))
     dealt = numbered(rows, "group", "first", "id").withColumn("block", F.expr(f"cast(slot div {BLOCK_VECTORS} as int)"))
     ends = dealt.groupBy("group", "block").agg(F.min("first").alias("least"), F.max("first").alias("most"))
     far = reach + ROUNDING
@@ -101,7 +101,7 @@ def _tiles(usable: DataFrame, axis: np.ndarray, reach: float) -> DataFrame:
     meets = (F.col("other.least") <= F.col("most") + far) & (F.col("other.most") >= F.col("least") - far)
     near = (ends.join(ends.groupBy("group").agg(F.collect_list(each).alias("others")), "group")
             .withColumn("other", F.explode("others")).where(meets).select("group", "block", F.col("other.block").alias("partner")))
-    return dealt.join(near, ["group", "block"]).select(
+    return usable.select("id", "vector").join(dealt.join(near, ["group", "block"]), "id").select(
         "id", "vector", "group", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
 
 
