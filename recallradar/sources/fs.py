@@ -17,19 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fsys.exists(p))
 
 
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (hidden ones, starting with '_' or '.', left out)."""
-    fsys, p = _fs_path(spark, path)
-    if not fsys.exists(p):
-        return []
-    names = []
-    for st in fsys.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and not name.startswith(("_", ".")):
-            names.append(name)
-    return sorted(names)
-
-
 def child_files(spark: SparkSession, path: str) -> list[str]:
     fsys, p = _fs_path(spark, path)
     if not fsys.exists(p):
