@@ -7,6 +7,11 @@ is already committed writes nothing, so no id is ever appended twice. Ids are
 remembered for ever because the store itself is the seen set: there is no
 watermark and no growing ``dropDuplicates`` state, and late records are
 accepted whatever their dates.
+
+A run takes all files that wait in one micro-batch, since each micro-batch looks
+through all that is stored: one for every file would make a backlog's cost grow
+with the square of its files. ``files_per_batch`` cuts a backlog up where one
+micro-batch should stay small.
 """
 
 from __future__ import annotations
@@ -53,14 +58,19 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint
     query.awaitTermination()
 
 
-def response_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Reader options for micro-batches of so many files; None: of all that wait."""
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
+def response_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed response files (parquet, whole runs per file, landed in run order) as a stream."""
-    return (spark.readStream.schema(LOOKUP_RESPONSES).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(LOOKUP_RESPONSES).options(**_batch_limit(files_per_batch))
             .parquet(landing))
 
 
 def stream_complaint_ingest(spark: SparkSession, landing: str, store: AppendOnlyTable, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Ingest complaint responses as they land; return every row the stream has appended so far."""
     def handle(batch: DataFrame, name: str) -> None:
         loads.ingest_complaint_responses(batch, store, name)
@@ -69,7 +79,7 @@ def stream_complaint_ingest(spark: SparkSession, landing: str, store: AppendOnly
 
 
 def stream_recall_ingest(spark: SparkSession, landing: str, store: AppendOnlyTable, state: AppendOnlyTable,
-                         checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                         checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest recall responses as they land, updating the recall state after each non-empty append."""
     def handle(batch: DataFrame, name: str) -> None:
         run_ts = batch.agg(F.max("requested_at")).first()[0] or dt.datetime(1970, 1, 1)
@@ -79,13 +89,13 @@ def stream_recall_ingest(spark: SparkSession, landing: str, store: AppendOnlyTab
 
 
 def stream_bulk_load(spark: SparkSession, landing: str, store: AppendOnlyTable, quarantine: AppendOnlyTable,
-                     checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                     checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Load bulk complaint files as they land (in file-name order); return every row appended so far."""
     def handle(batch: DataFrame, name: str) -> None:
         lines = bulk.with_line_positions(batch)
         loads.load_bulk_lines(bulk.named_fields(lines, bulk.header_lines(lines)), store, name, quarantine)
     stream = (spark.readStream.schema(bulk.LINE_SCHEMA).options(**bulk.LINE_OPTIONS)
-              .option("maxFilesPerTrigger", files_per_batch).csv(landing))
+              .options(**_batch_limit(files_per_batch)).csv(landing))
     stream = bulk.file_columns(stream)
     _run(stream, handle, checkpoint)
     return appended_rows(store)
@@ -100,20 +110,21 @@ def appended_rows(table: AppendOnlyTable) -> DataFrame:
 
 
 def stream_vehicle_counts(spark: SparkSession, landing: str, counted: AppendOnlyTable, checkpoint: str,
-                          scope: scopes.Scope = scopes.SCORING, files_per_batch: int = 1) -> DataFrame:
+                          scope: scopes.Scope = scopes.SCORING, files_per_batch: int | None = None) -> DataFrame:
     """Keep per-vehicle counts of distinct in-scope complaints as the complaint store grows.
 
     Each batch appends its newly counted ids (with their vehicle) as one
-    segment; an id already counted is skipped. The running count of a vehicle
-    is the number of counted ids it holds, so a restart recounts nothing.
+    segment; an id already counted is skipped. An id that several files hold
+    counts for the vehicle in the oldest. The running count of a vehicle is the
+    number of counted ids it holds, so a restart recounts nothing.
     """
     def handle(batch: DataFrame, name: str) -> None:
-        fresh = first_per_key(scope.apply(batch).select("cmplid", "maketxt", "modeltxt", "yeartxt"),
-                              "cmplid", ("maketxt", "modeltxt", "yeartxt"))
+        fresh = first_per_key(scope.apply(batch).select("cmplid", "maketxt", "modeltxt", "yeartxt", "landed"),
+                              "cmplid", ("landed", "maketxt", "modeltxt", "yeartxt")).drop("landed")
         counted.append(unseen_rows(fresh, counted.read(before=name), "cmplid"), name)
 
-    stream = (spark.readStream.schema(COMPLAINT_STORE).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
+    stream = (spark.readStream.schema(COMPLAINT_STORE).options(**_batch_limit(files_per_batch))
+              .parquet(landing).select("*", F.col("_metadata.file_modification_time").alias("landed")))
     _run(stream, handle, checkpoint)
     return (counted.read().groupBy("maketxt", "modeltxt", "yeartxt")
             .agg(F.count(F.lit(1)).alias("total_complaints")))
@@ -128,7 +139,7 @@ def vehicle_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_alert_gate(spark: SparkSession, landing: str, marks: DataFrame, gate_log: AppendOnlyTable,
-                      checkpoint: str, files_per_batch: int = 1,
+                      checkpoint: str, files_per_batch: int | None = None,
                       alert_name: str = alerts.ALERT_NAME) -> DataFrame:
     """Gate weekly payloads as they land; a firing run's outbox message is written with its gate row.
 
@@ -149,7 +160,7 @@ def stream_alert_gate(spark: SparkSession, landing: str, marks: DataFrame, gate_
                                                        F.col("run_ts"))).alias("message"))
         gate_log.append(rows, name)
 
-    stream = (spark.readStream.schema(ALERT_PAYLOADS).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(ALERT_PAYLOADS).options(**_batch_limit(files_per_batch))
               .parquet(landing))
     _run(stream, handle, checkpoint)
     return appended_rows(gate_log).select("run_id", "run_ts", "payload_hash", "fires")

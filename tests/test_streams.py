@@ -104,6 +104,24 @@ def test_the_vehicle_count_stream_goes_on_where_it_stopped(spark):
     assert land_and_count("2", "3") == [3]
 
 
+def test_waiting_files_are_counted_in_one_batch(spark):
+    """Each id once, for the vehicle of the oldest file that holds it, whether files come together or one by one."""
+    work = run_folder(spark, "test-count-backlog")
+    for age, (ids, model) in enumerate([("123", "Z"), ("34", "Y"), ("1456", "X")]):
+        df = spark.createDataFrame([(i, "ACME", model, "2021") for i in ids],
+                                   "cmplid string, maketxt string, modeltxt string, yeartxt string")
+        df.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        for name in os.listdir(_local(f"{work}/landing")):
+            path = os.path.join(_local(f"{work}/landing"), name)
+            if os.path.getmtime(path) > 1_000_000:
+                os.utime(path, (1000 + age, 1000 + age))
+    for files, batches in ((None, 1), (1, 3)):
+        counted = streams.counted_ids_table(spark, f"{work}/counted-{files}")
+        got = streams.stream_vehicle_counts(spark, f"{work}/landing", counted, f"{work}/ckpt-{files}", files_per_batch=files)
+        assert {r.modeltxt: r.total_complaints for r in got.collect()} == {"Z": 3, "Y": 1, "X": 2}
+        assert len(counted.commits()) == batches
+
+
 def test_bulk_columns_go_by_their_names_and_a_restart_appends_nothing_twice(spark):
     from recallradar.plans import loads
     from recallradar.sources.store import AppendOnlyTable
