@@ -251,3 +251,14 @@ def test_topics_are_learned_from_the_narratives(spark):
     out = {r.cmplid: r for r in narratives.complaint_text_topics(df).collect()}
     assert len(out) == 302 and out["none"].topic is None and out["0"].topic_complaints > 10
     assert narratives.complaint_text_topics(df.where("cdescr is null")).count() == 1
+
+
+def test_topics_do_not_depend_on_how_the_narratives_are_spread(spark):
+    """Made-up narratives, few enough that a topic learned from a part of them would miss a subject."""
+    subjects = [["brake", "pedal", "rotor"], ["battery", "charge", "wiring"], ["leak", "coolant", "radiator"], ["seat", "belt", "buckle"]]
+    rows = [(str(i), " ".join([*subjects[i % 4], subjects[i % 4][i % 3]])) for i in range(24)]
+    df = spark.createDataFrame([*rows, ("rare", "unheard")], "cmplid string, cdescr string")
+    once, spread = ({r.cmplid: (r.topic, tuple(r.topic_words[:3])) for r in narratives.narrative_topics(df.repartition(n), topics=4).collect()}
+                    for n in (1, 7))
+    assert once == spread and set(once) == {i for i, _ in rows}
+    assert all(set(words) == set(subjects[int(i) % 4]) for i, (_, words) in once.items())
